@@ -308,15 +308,15 @@ model_rows AS (
     AND rolling_std_14 IS NOT NULL AND rolling_mean_30 IS NOT NULL AND rolling_std_30 IS NOT NULL
     AND target_demand_7d IS NOT NULL)"""
 
-_FEATURE_PREFIX = f"WITH {CTE_STAR}, {CTE_DEMAND_DAILY_NET}, {CTE_DENSE}, {CTE_FEATURES}\n"
+FEATURE_SQL_PREFIX = f"WITH {CTE_STAR}, {CTE_DEMAND_DAILY_NET}, {CTE_DENSE}, {CTE_FEATURES}\n"
 
-SQL_DENSE_DAILY_DEMAND = _FEATURE_PREFIX + "SELECT * FROM dense_daily_demand"
-SQL_CALENDAR_FEATURES = _FEATURE_PREFIX + f"SELECT store_id, product_no, sales_date, {', '.join(CALENDAR_COLUMNS)} FROM features"
-SQL_DEMAND_LAGS = _FEATURE_PREFIX + "SELECT store_id, product_no, sales_date, lag_1, lag_7, lag_14, lag_30 FROM features"
-SQL_ROLLING_DEMAND_STATS = _FEATURE_PREFIX + f"SELECT store_id, product_no, sales_date, {', '.join(ROLLING_COLUMNS)} FROM features"
-SQL_EXPANDING_AVG_DEMAND = _FEATURE_PREFIX + "SELECT store_id, product_no, sales_date, product_avg_demand, store_avg_demand FROM features"
-SQL_FORWARD_DEMAND_TARGET = _FEATURE_PREFIX + "SELECT store_id, product_no, sales_date, target_demand_7d FROM features"
-SQL_MODEL_ROWS_FILTER = _FEATURE_PREFIX + "SELECT * FROM model_rows"
+SQL_DENSE_DAILY_DEMAND = FEATURE_SQL_PREFIX + "SELECT * FROM dense_daily_demand"
+SQL_CALENDAR_FEATURES = FEATURE_SQL_PREFIX + f"SELECT store_id, product_no, sales_date, {', '.join(CALENDAR_COLUMNS)} FROM features"
+SQL_DEMAND_LAGS = FEATURE_SQL_PREFIX + "SELECT store_id, product_no, sales_date, lag_1, lag_7, lag_14, lag_30 FROM features"
+SQL_ROLLING_DEMAND_STATS = FEATURE_SQL_PREFIX + f"SELECT store_id, product_no, sales_date, {', '.join(ROLLING_COLUMNS)} FROM features"
+SQL_EXPANDING_AVG_DEMAND = FEATURE_SQL_PREFIX + "SELECT store_id, product_no, sales_date, product_avg_demand, store_avg_demand FROM features"
+SQL_FORWARD_DEMAND_TARGET = FEATURE_SQL_PREFIX + "SELECT store_id, product_no, sales_date, target_demand_7d FROM features"
+SQL_MODEL_ROWS_FILTER = FEATURE_SQL_PREFIX + "SELECT * FROM model_rows"
 
 SQL_LEGACY_DEMAND_TARGET = f"""
 WITH {CTE_STAR}, {CTE_DEMAND_DAILY_NET},
@@ -329,7 +329,7 @@ SELECT store_id, product_no, sales_date, CASE WHEN rn >= 7 AND nxt IS NOT NULL A
 FROM l
 """
 
-SQL_FEATURE_DATASET_SUMMARY = _FEATURE_PREFIX + """,
+SQL_FEATURE_DATASET_SUMMARY = FEATURE_SQL_PREFIX + """,
 m AS (SELECT count(*) AS model_rows, min(sales_date) AS first_date, max(sales_date) AS last_date,
              count(DISTINCT (store_id, product_no)) AS pairs,
              count(*) - count(DISTINCT (store_id, product_no, sales_date)) AS duplicate_keys,
