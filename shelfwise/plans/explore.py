@@ -103,6 +103,28 @@ def highest_risk_positions_from(risk: DataFrame, k: int = 20) -> DataFrame:
     return _top(df, order, k, ["store_id", "product_no", "inventory_risk", "qty_on_hand", "estimated_days_of_cover"])
 
 
+SAMPLE_DIMENSIONS = [("store_dimension", "store_id"), ("supplier_dimension", "supplier_id"),
+                     ("product_dimension", "product_no")]
+
+
+def table_sample_from(star, k: int = 10) -> DataFrame:
+    """The ``k`` smallest natural ids of each dimension, numbered 1..k.
+
+    ``orderBy().limit()`` plans as a distributed top-k (each partition keeps
+    its own k smallest, then the k·partitions survivors are merged), so no
+    dimension is sorted or gathered as a whole.
+    """
+    tables = {"store_dimension": star.dim_store, "supplier_dimension": star.dim_supplier,
+              "product_dimension": star.dim_product}
+    out = None
+    for name, key in SAMPLE_DIMENSIONS:
+        ids = tables[name].select(F.col(key).alias("natural_id")).where(F.col("natural_id").isNotNull())
+        top = _top(ids, [F.col("natural_id").asc()], k, ["natural_id"]).select(
+            F.lit(name).alias("table_name"), F.col("rank").alias("position"), "natural_id")
+        out = top if out is None else out.unionByName(top)
+    return out
+
+
 # -------------------------------------------------------------- queries
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +172,13 @@ def highest_risk_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest_risk_positions_from(views_for(spark, data_dir).inventory_risk)
 
 
+def table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten rows of the store, supplier and product dimensions by natural id."""
+    from shelfwise.plans.star import StarSchema
+
+    return table_sample_from(StarSchema.from_dir(spark, data_dir))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 SQL_KPI_SNAPSHOT = f"""
@@ -240,3 +269,14 @@ SELECT *, CASE WHEN revenue = 0 THEN 0.0 ELSE CAST(gross_profit AS DOUBLE) / CAS
        CAST(row_number() OVER (ORDER BY revenue DESC, product_category NULLS FIRST) AS INTEGER) AS rank
 FROM g"""
 SQL_CATEGORY_PERFORMANCE = SQL_CATEGORY_PERFORMANCE.replace(")\n,\ng AS", "),\ng AS")
+
+
+SQL_TABLE_SAMPLE = f"""
+WITH {CTE_STAR},
+ids AS (SELECT 'store_dimension' AS table_name, store_id AS natural_id FROM dim_store
+        UNION ALL SELECT 'supplier_dimension', supplier_id FROM dim_supplier
+        UNION ALL SELECT 'product_dimension', product_no FROM dim_product),
+numbered AS (SELECT table_name, natural_id,
+                    CAST(row_number() OVER (PARTITION BY table_name ORDER BY natural_id) AS INTEGER) AS position
+             FROM ids WHERE natural_id IS NOT NULL)
+SELECT table_name, position, natural_id FROM numbered WHERE position <= 10"""

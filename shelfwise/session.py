@@ -26,6 +26,12 @@ RECOMMENDED_CONF = {
 }
 
 
+# Session setting naming the run whose derived tables jobs read and write; by
+# default each Spark application is its own run.  A restartable batch sets it
+# so that a later application resumes the same run.
+RUN_ID_CONF = "shelfwise.run.id"
+
+
 def build_session(app_name: str = "shelfwise", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
@@ -64,16 +70,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
+def workspace(spark: SparkSession, data_dir: str, *parts: str, durable: bool = False) -> str:
     """Folder for the persisted outputs that belong to one input folder.
 
     The input folder is hashed into the path, so runs over different inputs
-    never share tables, and a rerun over the same input finds (and replaces
-    or resumes) its own earlier outputs.
+    never share tables.  Derived batch tables (star schema, features, models,
+    plans) are scoped to the Spark application as well: one application
+    builds each of them once and reuses it, and a new application rebuilds
+    from the current input instead of trusting tables an earlier run left
+    behind.  ``durable=True`` drops the application scope, for state that
+    must outlive the application: stream checkpoints and the staged tables
+    they feed, which a restarted stream resumes.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12] \
         if "://" not in data_dir else hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "shelfwise", tag, *parts])
+    run_id = spark.conf.get(RUN_ID_CONF, None) or spark.sparkContext.applicationId
+    scope = [] if durable else ["runs", run_id]
+    return "/".join([checkpoint_root(spark), "shelfwise", tag, *scope, *parts])
 
 
 def parquet_exists(spark: SparkSession, path: str) -> bool:

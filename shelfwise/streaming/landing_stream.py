@@ -74,7 +74,7 @@ def run_ingest(spark: SparkSession, source: str, root: str, kind: str, max_files
 
 
 def ingest_root(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return workspace(spark, data_dir, "landing", kind)
+    return workspace(spark, data_dir, "landing", kind, durable=True)
 
 
 def exact_path_pattern(path: str) -> str:
@@ -161,6 +161,6 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_store_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily sales per store from landed sales files, late rows included."""
     staged_root = ingest_feed(spark, data_dir, "sales")
-    root = workspace(spark, data_dir, "streams", "daily_store_sales")
+    root = workspace(spark, data_dir, "streams", "daily_store_sales", durable=True)
     run_daily_store_sales(spark, f"{staged_root}/rows", root)
     return latest_daily_store_sales(spark, root)

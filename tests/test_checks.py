@@ -27,6 +27,7 @@ CASES = [
     (explore.top_products_revenue, explore.SQL_TOP_PRODUCTS_REVENUE),
     (explore.top_stores_revenue, explore.SQL_TOP_STORES_REVENUE),
     (explore.category_performance, explore.SQL_CATEGORY_PERFORMANCE),
+    (explore.table_sample, explore.SQL_TABLE_SAMPLE),
 ]
 
 
