@@ -152,17 +152,25 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig | None = None) -> DataFrame:
+def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig | None = None,
+                     force: bool = False) -> DataFrame:
     """Train candidates, compare on validation, retrain the winner, save it and its outputs.
 
     Writes below the work folder: the winning ``PipelineModel`` (unless the
     baseline wins), a metadata row (winner, feature list, split dates), the
     comparison table, the final test metrics, feature importances and the
     test predictions.  Returns the comparison table.
+
+    Training is seeded, so the same rows and settings give the same models;
+    when a complete run for exactly these model rows and settings is already
+    saved, its comparison is returned instead of training again, unless
+    ``force`` is set.
     """
     config = config or ForecastConfig()
     model_rows = load_model_rows(spark, data_dir)
     paths = _paths(spark, data_dir, model_rows, config)
+    if not force and _complete(spark, paths):
+        return spark.read.parquet(paths["comparison"])
     rows = _prepared(model_rows)
     train_end, val_end = split_dates(rows)
     parts = _spread(with_part(rows, train_end, val_end)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -224,12 +232,17 @@ def _ensure_trained(spark: SparkSession, data_dir: str, config: ForecastConfig |
     """Folders of the saved training run for the current model rows (training first when absent)."""
     config = config or ForecastConfig()
     paths = _paths(spark, data_dir, load_model_rows(spark, data_dir), config)
-    done = [paths["meta"], paths["final_test"], paths["test_predictions"], paths["importance"]]
-    if not all(parquet_exists(spark, p) for p in done[1:]) or not _json_exists(spark, done[0]):
-        train_and_select(spark, data_dir, config)
+    if not _complete(spark, paths):
+        train_and_select(spark, data_dir, config, force=True)
     return paths
 
 
+def _complete(spark: SparkSession, paths: dict) -> bool:
+    """True when a training run finished: the metadata row is written last."""
+    tables = [paths["comparison"], paths["final_test"], paths["test_predictions"], paths["importance"]]
+    return _json_exists(spark, paths["meta"]) and all(parquet_exists(spark, p) for p in tables)
+
+
 def _json_exists(spark: SparkSession, path: str) -> bool:
     try:
         return spark.read.json(path).first() is not None
@@ -305,6 +318,16 @@ def forecast_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_by_date_from(test_predictions(spark, data_dir))
 
 
+def forecast_accuracy_by_store_from(preds: DataFrame) -> DataFrame:
+    """Held-out accuracy per store: rows, MAE, RMSE, R², WAPE of the test predictions."""
+    return regression_metrics(preds, "actual", "predicted", ["store_id"])
+
+
+def forecast_accuracy_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the winning model forecasts well or badly: its test-part accuracy per store."""
+    return forecast_accuracy_by_store_from(test_predictions(spark, data_dir))
+
+
 OPTIMIZATION_COLUMNS = [c for c in PLAN_COLUMNS if c != "inventory_gap"]
 
 

@@ -46,7 +46,7 @@ def _close(a, b):
 
 @pytest.fixture(scope="module")
 def trained(spark, tiny_dir):
-    comparison = forecast.train_and_select(spark, tiny_dir, LIGHT).collect()
+    comparison = forecast.train_and_select(spark, tiny_dir, LIGHT, force=True).collect()
     return comparison
 
 
@@ -84,6 +84,15 @@ def test_outputs_agree_with_each_other(trained, spark, tiny_dir):
         assert {r.feature for r in imp} == set(forecast.FEATURE_ORDER)
         assert math.isclose(sum(r.importance for r in imp), 1.0, rel_tol=1e-9)
         assert [r.rank for r in sorted(imp, key=lambda r: (-r.importance, r.feature))] == list(range(1, len(imp) + 1))
+    by_store = {r.store_id: r for r in forecast.forecast_accuracy_by_store_from(preds).collect()}
+    stores = {}
+    for r in preds.collect():
+        stores.setdefault(r.store_id, []).append((r.actual, r.predicted))
+    assert set(by_store) == set(stores)
+    for store, pairs in stores.items():
+        want = _metrics(pairs)
+        for m in ("rows", "mae", "rmse", "r2", "wape"):
+            assert _close(getattr(by_store[store], m), want[m])
     by_date = forecast.forecast_by_date_from(preds).collect()
     assert math.isclose(sum(r.actual_total for r in by_date), sum(a for a, _, _ in local), rel_tol=1e-9)
     assert sorted(r.error_rank for r in by_date) == list(range(1, len(by_date) + 1))
