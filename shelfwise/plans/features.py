@@ -9,7 +9,7 @@ use the two-phase prefix of :func:`shelfwise.operators.series.expanding_prior_me
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import ratio_or_zero
@@ -42,12 +42,17 @@ ROLLING_COLUMNS = ["rolling_mean_7", "rolling_std_7", "rolling_mean_14", "rollin
                    "rolling_mean_30", "rolling_std_30", "demand_cv_7", "demand_cv_30"]
 
 
+def _with_store_type(daily: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Daily rows with the store type attached and the measures as double."""
+    daily = daily.join(dim_store.select("store_id", "store_type"), "store_id", "left")
+    return daily.select("store_id", "product_no", "sales_date", "store_type",
+                        *[F.col(m).cast("double").alias(m) for m in DENSE_MEASURES])
+
+
 def dense_daily_demand_from(demand_daily_net: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Zero-filled daily series per Store×Product with the store type; measures as double."""
     dense = densify(demand_daily_net, ["store_id", "product_no"], "sales_date", DENSE_MEASURES)
-    dense = dense.join(dim_store.select("store_id", "store_type"), "store_id", "left")
-    return dense.select("store_id", "product_no", "sales_date", "store_type",
-                        *[F.col(m).cast("double").alias(m) for m in DENSE_MEASURES])
+    return _with_store_type(dense, dim_store)
 
 
 def feature_table_from(dense: DataFrame) -> DataFrame:
@@ -92,13 +97,29 @@ def legacy_target_from(demand_daily_net: DataFrame) -> DataFrame:
     NULL for each pair's first six rows and its last row, and whenever the
     frame holds fewer than seven rows.
     """
-    w = Window.partitionBy("store_id", "product_no").orderBy("sales_date")
+    return demand_daily_net.select("store_id", "product_no", "sales_date",
+                                   legacy_target_column("gross_units").alias("legacy_target"))
+
+
+def legacy_target_column(value: str) -> Column:
+    """Sum of ``value`` over rows t−5…t+1 of each pair's rows in date order (see above)."""
+    w = pair_window()
     frame = w.rowsBetween(-5, 1)
-    g = F.col("gross_units").cast("double")
-    rn = F.row_number().over(w)
+    g = F.col(value).cast("double")
     has_next = F.lead("sales_date", 1).over(w).isNotNull()
-    value = F.when((rn >= 7) & has_next & (F.count(g).over(frame) == 7), F.sum(g).over(frame))
-    return demand_daily_net.select("store_id", "product_no", "sales_date", value.alias("legacy_target"))
+    return F.when((F.row_number().over(w) >= 7) & has_next & (F.count(g).over(frame) == 7),
+                  F.sum(g).over(frame))
+
+
+def observed_model_rows_from(demand_daily_net: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Model rows of the earlier forecasting job: observed sale days only, legacy target.
+
+    The same row-based features as the dense table (lags, trailing windows and
+    expanding means count rows, so over sale days they skip the days without
+    sales), with the target replaced by the legacy t−5…t+1 sum.
+    """
+    feats = feature_table_from(_with_store_type(demand_daily_net, dim_store))
+    return model_rows_from(feats.withColumn(TARGET, legacy_target_column("gross_units")))
 
 
 class FeatureSet:
@@ -148,6 +169,15 @@ def load_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_observed_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed-day model rows (legacy target) for ``data_dir``, written once per run and read back."""
+    path = workspace(spark, data_dir, "features", "observed_model_rows")
+    if not parquet_exists(spark, path):
+        v = views_for(spark, data_dir)
+        observed_model_rows_from(v.demand_daily_net, v.star.dim_store).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # -------------------------------------------------------------- queries
 
 def dense_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:

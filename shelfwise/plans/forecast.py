@@ -7,6 +7,13 @@ histogram-style boosted model — are compared on validation; the best is
 retrained on train ∪ validation, evaluated once on test and saved as a
 ``PipelineModel`` with its feature list.  Training is distributed by Spark ML
 over all model rows; nothing is sampled down.
+
+Two set-ups share this code.  The default trains on the dense zero-filled
+series with the forward 7-day target, codes the store type as an ordinal,
+lets the baseline win and clips forecasts at 0.  The earlier set-up
+(:meth:`ForecastConfig.observed_days`) trains on observed sale days with the
+legacy target, one-hot encodes the store type, picks among learned models
+only and keeps raw predictions.
 """
 
 from __future__ import annotations
@@ -18,14 +25,15 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.fingerprint import content_fingerprint
 from shelfwise.operators.metrics import regression_metrics
-from shelfwise.plans.features import FEATURE_SQL_PREFIX, FEATURES, TARGET, load_model_rows
+from shelfwise.plans.features import (FEATURE_SQL_PREFIX, FEATURES, TARGET, load_model_rows,
+                                      load_observed_model_rows)
 from shelfwise.plans.optimize import (PLAN_COLUMNS, latest_model_row, reorder_plan_from)
 from shelfwise.plans.views import views_for
 from shelfwise.session import parquet_exists, workspace
@@ -46,6 +54,26 @@ class ForecastConfig:
     hist_gradient_boosting: dict = field(default_factory=lambda: dict(maxIter=300, stepSize=0.08, maxDepth=5,
                                                                       maxBins=255))
     seed: int = 42
+    # "dense": zero-filled daily series with the forward target;
+    # "observed": sale days only with the legacy target.
+    rows: str = "dense"
+    # Store type as an "ordinal" code or as "one_hot" columns (every level kept).
+    encoding: str = "ordinal"
+    baseline_can_win: bool = True
+    clip: bool = True
+
+    @classmethod
+    def observed_days(cls) -> "ForecastConfig":
+        """Settings of the earlier forecasting job (observed sale days, legacy target)."""
+        return cls(random_forest=dict(numTrees=200, maxDepth=15, minInstancesPerNode=2),
+                   gradient_boosting=dict(maxIter=200, stepSize=0.05, maxDepth=5, minInstancesPerNode=2),
+                   hist_gradient_boosting=dict(maxIter=300, stepSize=0.05, maxDepth=5, maxBins=255),
+                   rows="observed", encoding="one_hot", baseline_can_win=False, clip=False)
+
+    def model_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if self.rows == "observed":
+            return load_observed_model_rows(spark, data_dir)
+        return load_model_rows(spark, data_dir)
 
     def tag(self) -> str:
         """Short digest of the settings, naming the folder of models trained with them."""
@@ -100,29 +128,53 @@ def time_split_report_from(model_rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ predictions
 
-def baseline_prediction(df: DataFrame) -> DataFrame:
-    return df.withColumn("prediction", F.greatest(F.lit(7.0) * F.col("rolling_mean_7"), F.lit(0.0)))
+def baseline_prediction(df: DataFrame, clip: bool = True) -> DataFrame:
+    naive = F.lit(7.0) * F.col("rolling_mean_7")
+    return df.withColumn("prediction", F.greatest(naive, F.lit(0.0)) if clip else naive)
 
 
-def feature_pipeline(estimator) -> Pipeline:
-    """Store type as alphabetical ordinal code (unseen types get their own code) + feature vector."""
+def feature_pipeline(estimator, encoding: str = "ordinal") -> Pipeline:
+    """Store type as alphabetical code or one-hot columns (unseen types get their own slot) + feature vector."""
     indexer = StringIndexer(inputCol="store_type", outputCol="store_type_code", stringOrderType="alphabetAsc",
                             handleInvalid="keep")
+    if encoding == "one_hot":
+        onehot = OneHotEncoder(inputCols=["store_type_code"], outputCols=["store_type" + ONE_HOT_SUFFIX],
+                               dropLast=False, handleInvalid="keep")
+        assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["store_type" + ONE_HOT_SUFFIX],
+                                    outputCol="features", handleInvalid="keep")
+        return Pipeline(stages=[indexer, onehot, assembler, estimator])
     assembler = VectorAssembler(inputCols=["store_type_code"] + NUMERIC_FEATURES, outputCol="features",
                                 handleInvalid="keep")
     return Pipeline(stages=[indexer, assembler, estimator])
 
 
+ONE_HOT_SUFFIX = "_onehot"
+
+
 FEATURE_ORDER = ["store_type"] + NUMERIC_FEATURES
 
 
+def feature_names(model: PipelineModel, rows: DataFrame, encoding: str = "ordinal") -> list[str]:
+    """Name of each slot of the model's feature vector, in vector order.
+
+    One-hot slots are named ``store_type_<level>`` from the vector's column
+    metadata (the schema of the transformed rows; nothing is computed).
+    """
+    if encoding != "one_hot":
+        return FEATURE_ORDER
+    attrs = model.transform(rows).schema["features"].metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
+    prefix = "store_type" + ONE_HOT_SUFFIX + "_"
+    return [("store_type_" + n[len(prefix):]) if n.startswith(prefix) else n for _, n in slots]
+
+
 def _prepared(rows: DataFrame) -> DataFrame:
     """Fill remaining NULL features with 0 and NULL store types with a label (the model needs values)."""
     return rows.fillna(0.0, subset=NUMERIC_FEATURES).fillna("UNKNOWN", subset=["store_type"])
 
 
-def _clip(df: DataFrame) -> DataFrame:
-    return df.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
+def _clip(df: DataFrame, clip: bool = True) -> DataFrame:
+    return df.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0))) if clip else df
 
 
 # -------------------------------------------------------------- training
@@ -167,7 +219,7 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
     ``force`` is set.
     """
     config = config or ForecastConfig()
-    model_rows = load_model_rows(spark, data_dir)
+    model_rows = config.model_rows(spark, data_dir)
     paths = _paths(spark, data_dir, model_rows, config)
     if not force and _complete(spark, paths):
         return spark.read.parquet(paths["comparison"])
@@ -177,12 +229,12 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
     train, val, test = (parts.where(F.col("part") == p) for p in ("train", "validation", "test"))
     has_train = train.limit(1).count() > 0
 
-    results = [regression_metrics(baseline_prediction(val), TARGET, "prediction")
+    results = [regression_metrics(baseline_prediction(val, config.clip), TARGET, "prediction")
                .select(F.lit(BASELINE).alias("model_name"), *METRIC_COLUMNS)]
     for name, est in config.estimators().items():
         if has_train:
-            model = feature_pipeline(est).fit(train)
-            scored = _clip(model.transform(val))
+            model = feature_pipeline(est, config.encoding).fit(train)
+            scored = _clip(model.transform(val), config.clip)
             results.append(regression_metrics(scored, TARGET, "prediction")
                            .select(F.lit(name).alias("model_name"), *METRIC_COLUMNS))
         else:
@@ -197,18 +249,22 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
     comparison = comparison.withColumn("rank", rank.cast("int"))
     comparison.write.mode("overwrite").parquet(paths["comparison"])
     comparison = spark.read.parquet(paths["comparison"])
-    winner = comparison.where("rank = 1").first().model_name
+    eligible = comparison if config.baseline_can_win and has_train else \
+        comparison.where(F.col("model_name") != BASELINE)
+    winner = eligible.orderBy("rank").first().model_name if has_train else BASELINE
 
     fit_rows = parts.where(F.col("part").isin("train", "validation"))
+    names = FEATURE_ORDER
     if winner == BASELINE:
-        test_scored = baseline_prediction(test)
+        test_scored = baseline_prediction(test, config.clip)
         importance = spark.createDataFrame([], "feature string, importance double, rank int")
     else:
-        model = feature_pipeline(config.estimators()[winner]).fit(fit_rows)
+        model = feature_pipeline(config.estimators()[winner], config.encoding).fit(fit_rows)
         model.write().overwrite().save(paths["model"])
-        test_scored = _clip(model.transform(test))
+        test_scored = _clip(model.transform(test), config.clip)
+        names = feature_names(model, test, config.encoding)
         weights = model.stages[-1].featureImportances.toArray().tolist()
-        importance = spark.createDataFrame([(f, float(w)) for f, w in zip(FEATURE_ORDER, weights)],
+        importance = spark.createDataFrame([(f, float(w)) for f, w in zip(names, weights)],
                                            "feature string, importance double")
         importance = importance.withColumn("rank", F.row_number().over(
             Window.orderBy(F.col("importance").desc(), F.col("feature"))).cast("int"))
@@ -220,7 +276,7 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
     final = regression_metrics(preds, "actual", "predicted").select(
         F.lit(winner).alias("model_name"), "rows", *METRIC_COLUMNS)
     final.write.mode("overwrite").parquet(paths["final_test"])
-    meta = {"winner": winner, "features": FEATURE_ORDER, "target": TARGET,
+    meta = {"winner": winner, "features": names, "target": TARGET, "rows": config.rows,
             "train_end": str(train_end) if train_end else None,
             "validation_end": str(val_end) if val_end else None}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(paths["meta"])
@@ -231,7 +287,7 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
 def _ensure_trained(spark: SparkSession, data_dir: str, config: ForecastConfig | None = None) -> dict:
     """Folders of the saved training run for the current model rows (training first when absent)."""
     config = config or ForecastConfig()
-    paths = _paths(spark, data_dir, load_model_rows(spark, data_dir), config)
+    paths = _paths(spark, data_dir, config.model_rows(spark, data_dir), config)
     if not _complete(spark, paths):
         train_and_select(spark, data_dir, config, force=True)
     return paths
@@ -289,6 +345,16 @@ def forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_select(spark, data_dir)
 
 
+def forecast_training_observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier forecasting job: candidates compared on observed sale days with the legacy target.
+
+    Store type is one-hot encoded, the winner is the best learned model (the
+    baseline is reported but cannot win), and predictions are not clipped.
+    The retrained winner and its outputs are saved beside the default run's.
+    """
+    return train_and_select(spark, data_dir, ForecastConfig.observed_days())
+
+
 def forecast_final_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the retrained winning model on the held-out test part."""
     return spark.read.parquet(_ensure_trained(spark, data_dir)["final_test"])

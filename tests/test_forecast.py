@@ -138,3 +138,59 @@ def test_batch_resumes_and_skips_done_stages(spark, tiny_dir):
     again = batch.run_batch(spark, tiny_dir, run_id="resume-test", config=LIGHT).collect()
     assert all(r.status == "done" for r in again)
     assert [r.report_rows for r in again] == [r.report_rows for r in first]
+
+
+LIGHT_OBSERVED = forecast.ForecastConfig(
+    random_forest=dict(numTrees=4, maxDepth=4, minInstancesPerNode=2),
+    gradient_boosting=dict(maxIter=4, stepSize=0.1, maxDepth=3, minInstancesPerNode=2),
+    hist_gradient_boosting=dict(maxIter=4, stepSize=0.1, maxDepth=3, maxBins=255),
+    rows="observed", encoding="one_hot", baseline_can_win=False, clip=False)
+
+
+def test_observed_model_rows_match_brute_force(spark, odd_dir):
+    import pandas as pd
+    from shelfwise.plans.features import load_observed_model_rows
+    from shelfwise.plans.views import views_for
+    daily = views_for(spark, odd_dir).demand_daily_net.toPandas()
+    daily["g"] = daily["gross_units"].astype(float)
+    want = {}
+    for (store, product), grp in daily.sort_values("sales_date").groupby(["store_id", "product_no"]):
+        g = grp["g"].reset_index(drop=True)
+        dates = grp["sales_date"].reset_index(drop=True)
+        prev = g.shift(1)
+        lags = {n: g.shift(n) for n in (1, 7, 14, 30)}
+        stats = {w: (prev.rolling(w, min_periods=w).mean(), prev.rolling(w, min_periods=w).std()) for w in (7, 14, 30)}
+        target = g.shift(-1).rolling(7, min_periods=7).sum()
+        for i in range(len(g)):
+            vals = [lags[n][i] for n in (1, 7, 14, 30)] + [v[i] for w in (7, 14, 30) for v in stats[w]] + [target[i]]
+            if all(pd.notna(v) for v in vals):
+                want[(store, product, dates[i])] = (lags[1][i], lags[30][i], stats[7][0][i], stats[30][1][i], target[i])
+    got = {(r.store_id, r.product_no, r.sales_date): (r.lag_1, r.lag_30, r.rolling_mean_7, r.rolling_std_30, r[TARGET])
+           for r in load_observed_model_rows(spark, odd_dir).collect()}
+    assert set(got) == set(want)
+    for k, vals in want.items():
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(got[k], vals)), k
+
+
+def test_observed_days_training_picks_a_learned_model(spark, tiny_dir):
+    from shelfwise.plans.features import load_observed_model_rows
+    comparison = forecast.train_and_select(spark, tiny_dir, LIGHT_OBSERVED, force=True).collect()
+    assert {r.model_name for r in comparison} == {forecast.BASELINE, "random_forest", "gradient_boosting",
+                                                  "hist_gradient_boosting"}
+    learned = sorted((r for r in comparison if r.model_name != forecast.BASELINE),
+                     key=lambda r: (r.rmse, r.mae, r.model_name))
+    paths = forecast._ensure_trained(spark, tiny_dir, LIGHT_OBSERVED)
+    final = spark.read.parquet(paths["final_test"]).first()
+    assert final.model_name == learned[0].model_name
+    preds = spark.read.parquet(paths["test_predictions"])
+    local = [(r.actual, r.predicted) for r in preds.collect()]
+    want = _metrics(local)
+    assert final.rows == want["rows"]
+    for m in ("mae", "rmse", "r2", "wape"):
+        assert _close(getattr(final, m), want[m])
+    rows = load_observed_model_rows(spark, tiny_dir)
+    types = {r.store_type for r in rows.select("store_type").distinct().collect()}
+    imp = {r.feature: r.importance for r in spark.read.parquet(paths["importance"]).collect()}
+    assert {f"store_type_{t}" for t in types if t is not None} <= set(imp)
+    assert set(forecast.NUMERIC_FEATURES) <= set(imp)
+    assert math.isclose(sum(imp.values()), 1.0, rel_tol=1e-9)
