@@ -57,7 +57,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _word_hashes(text: str) -> np.ndarray:
+def word_hashes(text: str) -> np.ndarray:
     """A fingerprint per word, A-Z in lower case; words end at white space only."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     blank = np.concatenate(([True], _BLANK[data], [True]))
@@ -84,7 +84,7 @@ def _word_hashes(text: str) -> np.ndarray:
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct fingerprints of the runs of WORDS words; a shorter text is one run."""
-    words = _word_hashes(text or "")
+    words = word_hashes(text or "")
     if len(words) == 0:
         return words
     width = min(WORDS, len(words))
