@@ -11,12 +11,12 @@ never move, however long they are or however often a passage is repeated.
 Everything runs as DataFrame functions.  Rows with equal text form one group, from which
 the row with the most characters stays, then the one with the smallest ``doc_id``.  Empty
 and all-blank texts are equal to each other.  Of rows that repeat the same ``doc_id`` and
-text exactly one is kept.
+text exactly one is kept.  A NULL ``doc_id`` comes after all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import read_table, stored
@@ -29,6 +29,11 @@ BOUNDARY = "[gpkwGPKW0-3]"
 CHUNK = f"(?s).{{{MIN_CHUNK},{MAX_CHUNK}}}?(?={BOUNDARY})|.{{1,{MAX_CHUNK}}}"
 
 
+def _text_key(text: Column) -> list[Column]:
+    return [F.length(text).alias("text_chars"),
+            F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256).alias("text_sha256")]
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_chars``, ``text_sha256`` and the chunks' ``(id, digest)`` in order."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -64,15 +69,25 @@ def recipes(prints: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``."""
+    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256, text_chars``."""
     rows = recipes(stored(fingerprints(docs), "chunk-recipes"))
     groups = rows.groupBy("recipe").agg(F.count("*").alias("group_size"),
-                                        F.min(F.struct(-F.col("text_chars"), "doc_id")).alias("best"))
+                                        F.min(F.struct(-F.col("text_chars"), F.col("doc_id").isNull(), "doc_id")).alias("best"))
     same_row = Window.partitionBy("doc_id", "text_sha256").orderBy(F.desc("text_chars"))
     return (rows.join(groups, "recipe")
             .withColumn("keep_id", F.col("best.doc_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_row) == 1))
-            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "text_chars"))
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, with their own columns."""
+    kept = exact_duplicates(docs).filter("kept").select("doc_id", "text_sha256", "text_chars").alias("k")
+    row = docs.select(F.struct("*").alias("row"), *_text_key(F.coalesce("text", F.lit("")))).alias("d")
+    same = (F.col("row.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_sha256") == F.col("k.text_sha256"))
+            & (F.col("d.text_chars") == F.col("k.text_chars")))
+    return (row.join(kept, same).select("row", F.col("row.doc_id").alias("id"), "d.text_sha256")
+            .dropDuplicates(["id", "text_sha256"]).select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

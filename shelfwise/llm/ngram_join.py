@@ -265,6 +265,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component, the one with the least id; rows without an id stay."""
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    dropped = near_duplicates(docs).filter("doc_id is not null").groupBy("doc_id").agg(stays).filter("not stays")
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

@@ -116,8 +116,9 @@ def redacted(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
             if(s.end <= a.at, a.done, concat(a.done, substr(text, a.at + 1, greatest(s.start - a.at, 0)),
                                              if(s.start < a.at and a.at > 0, '', '{mask}'))) as done),
         a -> concat(a.done, substr(text, a.at + 1))))""")
-    return (secret_spans(docs).withColumn("text", F.when(F.size("secret_spans") > 0, merged).otherwise(F.col("text")))
-            .drop("secret_spans"))
+    rows = secret_spans(docs.select(F.struct("*").alias("row"), "text"))
+    text = F.when(F.size("secret_spans") > 0, merged).otherwise(F.col("text"))
+    return rows.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def _listed(spans: str) -> Column:

@@ -1,7 +1,8 @@
 """Toxicity: many weak voters, a generative model of their votes, and a linear classifier.
 
 Voters are lexicon entries and patterns.  The lexicon is mined from labelled text: words and
-word stems that occur in toxic documents far more often than in others.  It thereby follows
+word stems that occur in toxic documents far more often than in others, more often than
+chance would have it; of copies, one is counted.  It thereby follows
 the languages and the vocabulary of the corpus.  Patterns look at the density of such words,
 and one voter speaks for a clean document when no other has anything to say.
 
@@ -33,8 +34,8 @@ VOTERS = 400
 FOLDS, HELD_OUT = 5, 0
 #: Bytes of a word's beginning that make a stem; the last is the whole word, up to 8 bytes.
 STEMS = (4, 5, 6, 8)
-#: Least share of toxic documents among those with an entry, and least number of them.
-PRECISION, SUPPORT = 0.85, 3
+#: Least share of toxic documents among those with an entry.
+PRECISION = 0.85
 DENSITIES = (0.002, 0.01, 0.03)
 #: Correlations within a class below this are taken for noise.
 RELATED = 0.3
@@ -58,6 +59,17 @@ def word_stems(text: str | None) -> np.ndarray:
     return np.where(lengths[:, None] >= np.array([*STEMS[:-1], 1]), (head[:, None] & masks) * np.uint64(0x9E3779B97F4A7C15) ^ tags, 0)
 
 
+@F.pandas_udf("long")
+def copy_family(texts: pd.Series) -> pd.Series:
+    """A number that copies and near copies of a text mostly share: the least hash among its long words."""
+    def least(text: str | None) -> int:
+        stems = word_stems(text)
+        long_words = stems[stems[:, 2] != 0, 3] * np.uint64(0xD6E8FEB86659FD93)
+        long_words = (long_words ^ (long_words >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return int(long_words.min().view(np.int64)) if len(long_words) else len(text or "")
+    return pd.Series([least(text) for text in texts], dtype="int64")
+
+
 def _mined(sample: DataFrame) -> np.ndarray:
     """Stems that point to toxic documents, most frequent first; at most VOTERS."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,7 +82,11 @@ def _mined(sample: DataFrame) -> np.ndarray:
 
     totals = (sample.select("text", "label").mapInPandas(count, "stem long, toxic long, documents long")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")))
-    best = (totals.filter(f"stem != 0 and toxic >= {SUPPORT} and toxic >= {PRECISION} * (documents + 0.5)")
+    totals = stored(totals.filter("stem != 0"), "stem-counts")
+    share = sample.agg(F.avg("label")).first()[0] or 0.5
+    # Among so many stems, this many toxic documents would not come together by chance.
+    support = max(3.0, float(np.log(max(1, totals.count())) / -np.log(share)) if share < 1 else 3.0)
+    best = (totals.filter(f"toxic >= {support} and toxic >= {PRECISION} * (documents + 0.5)")
             .orderBy(F.desc(F.col("toxic") * F.col("toxic") / F.col("documents")), "stem").limit(VOTERS).toPandas())
     return np.sort(best["stem"].to_numpy(np.int64).view(np.uint64))
 
@@ -127,7 +143,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` and ``predicted``."""
     held_out = fold(FOLDS) == HELD_OUT
     chosen = F.broadcast(training_rows(labels, "toxic", held_out, TRAINING_ROWS))
-    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxicity-sample")
+    # Copies would make any of their words look like a sign; one of each family is enough.
+    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").groupBy(copy_family("text").alias("family"))
+                    .agg(F.min_by(F.struct("text", "label"), F.struct("doc_id", "text")).alias("first"))
+                    .select("first.text", "first.label"), "toxicity-sample")
     lexicon = _mined(sample)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,6 +170,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not predicted to be toxic."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return toxicity_scores(rows, labels).filter("predicted = 0").select("row.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from ``labels.toxic``."""
     return (toxicity_scores(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels"))
