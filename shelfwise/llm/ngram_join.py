@@ -12,9 +12,10 @@ within small hash classes, so the prefix grows a little and their number stays i
 proportion to n.  Every pair that is reported has been verified on the full sets.
 
 Equal sets are one class from the start, and copies are never paired with each other.  Only
-the components are asked for, so within a signature's list each class is first compared
-with its neighbour in size; the remaining lists are then searched between components only.
-That finds every component without all pairs of a large group.
+the components are asked for.  So each class is first compared with a few neighbours, then,
+in rounds, with one elected member of the largest component around it.  Signature lists that
+still join several components are searched in full, but only between components.  That finds
+every component without all pairs of a large group.
 
 NULL, empty and blank texts have no tokens and link with nothing.  Repeated rows are equal
 sets like any other.
@@ -26,12 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.tables import read_table, stored
+from shelfwise.llm.tables import broadcast_if_small, read_table, stored
 
 WORDS = 5
 SIMILARITY = 75  # per cent
@@ -39,6 +39,9 @@ SIMILARITY = 75  # per cent
 BUCKETS, SLICE = 1 << 20, 1 << 12
 #: A token is frequent when its bucket holds this many times the mean, and FEW more.
 FREQUENT, FEW = 2, 30
+NEIGHBOURS = 3
+#: Sets that are compared with one other in the same task.
+PARTNERS = 500
 
 _RANDOM = np.random.default_rng(5)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -188,50 +191,76 @@ def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``(a, b)`` of ``pairs`` whose sets are similar; each set is built from one document that has it."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    """The ``(a, b)`` of ``pairs`` whose sets are similar; each set is built from one document that has it.
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            tokens = [shingles(text) for text in batch["text"]]
-            yield pd.DataFrame({"set_id": [set_id(t) for t in tokens], "tokens": [t.tobytes() for t in tokens]})
+    The text of ``a`` goes once to every PARTNERS of its partners, each of which goes there too.
+    """
+    counts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    meetings = pairs.join(counts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b")
+    needs = meetings.select("a", "part", "b").union(meetings.select("a", "part", "a").distinct()).toDF("a", "part", "set_id")
+    needs = stored(needs.join(sets, "set_id").withColumnRenamed("doc_id", "of_doc"), "meetings")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        leader, first = None, np.zeros(0, np.uint64)
         for batch in batches:
             similar = []
-            for one, other in zip(batch["tokens_a"], batch["tokens_b"]):
-                x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
-            yield batch.loc[similar, ["a", "b"]]
-
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id")
-    tokens = stored(texts.select("text").mapInPandas(build, "set_id long, tokens binary").dropDuplicates(["set_id"]), "token-sets")
-    both = (pairs.join(tokens.toDF("a", "tokens_a"), "a").join(tokens.toDF("b", "tokens_b"), "b")
-            .select("a", "b", "tokens_a", "tokens_b"))
-    return both.mapInPandas(compare, "a long, b long")
+            for a, set_, text in zip(batch["a"], batch["set_id"], batch["text"]):
+                tokens = shingles(text)
+                if set_id(tokens) != set_:  # another text under the same doc_id
+                    similar.append(False)
+                elif a == set_:
+                    leader, first = a, tokens
+                    similar.append(False)
+                else:
+                    common = len(np.intersect1d(first, tokens, assume_unique=True))
+                    similar.append(a == leader and 100 * common >= SIMILARITY * (len(first) + len(tokens) - common))
+            yield batch.loc[similar, ["a", "set_id"]].set_axis(["a", "b"], axis=1)
+
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(needs), F.col("doc_id") == F.col("of_doc"))
+    return (texts.select("a", "part", (F.col("a") != F.col("set_id")).alias("partner"), "set_id", "text")
+            .repartition("a", "part").sortWithinPartitions("a", "part", "partner")
+            .select("a", "set_id", "text").mapInPandas(compare, "a long, b long"))
 
 
 def _neighbour_pairs(lists: DataFrame) -> DataFrame:
-    """Each set with the one before it in size, by the signature lists in which they are neighbours."""
-    return (lists.filter("before is not null").groupBy(F.col("set_id").alias("b"), F.col("before").alias("a"))
-            .agg(F.count("*").alias("lists")).groupBy("b").agg(F.max_by("a", "lists").alias("a")).select("a", "b"))
-
+    """Each set with up to NEIGHBOURS of those before it in size, by the lists in which they are neighbours."""
+    shared = lists.filter("before is not null").groupBy(F.col("set_id").alias("b"), F.col("before").alias("a")).count()
+    best = shared.groupBy("b").agg(F.sort_array(F.collect_list(F.struct("count", "a")), False).alias("found"))
+    return best.select(F.explode(F.slice("found", 1, NEIGHBOURS)).alias("f"), "b").select("f.a", "b")
 
-def _pairs_between(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of one signature list that no component joins yet.
 
-    The members outside a list's largest component meet all members; those inside never meet each other.
-    """
-    placed = (lists.select("signature", "set_id", "n").join(components.toDF("set_id", "component"), "set_id", "left")
+def _split_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The signature lists whose sets ``links`` do not join yet, with each set's component and the list's largest one."""
+    components = stored(connected_components(links), "components").toDF("set_id", "component")
+    placed = (lists.select("signature", "set_id", "n").join(broadcast_if_small(components), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
+    split = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("signature"))
+    placed = stored(placed.join(broadcast_if_small(stored(split, "split-lists")), "signature").distinct(), "split-lists")
     sizes = placed.groupBy("signature", "component").agg(F.count("*").alias("members"))
-    split = (sizes.groupBy("signature").agg(F.count("*").alias("parts"), F.max_by("component", "members").alias("largest"))
-             .filter("parts > 1").select("signature", "largest"))
-    placed = stored(placed.join(split, "signature").distinct(), "split-lists")
-    left, right = placed.filter("component != largest").alias("l"), placed.alias("r")
-    close = F.expr(f"100 * least(l.n, r.n) >= {SIMILARITY} * greatest(l.n, r.n)")
-    return (left.join(right, (F.col("l.signature") == F.col("r.signature")) & F.expr("l.component != r.component") & close)
+    largest = sizes.groupBy("signature").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    return stored(placed.join(largest, "signature"), "split-lists")
+
+
+def _close(n: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return 100 * F.least(n, other) >= SIMILARITY * F.greatest(n, other)
+
+
+def _elected_pairs(split: DataFrame, turn: int) -> DataFrame:
+    """Each set outside the largest component of a list with one inside, by the lists in which it is elected."""
+    elected = (split.filter("component = largest").groupBy("signature")
+               .agg(F.min_by(F.struct("set_id", "n"), F.xxhash64("set_id", F.lit(turn))).alias("e")))
+    return (split.filter("component != largest").join(elected, "signature").filter(_close("n", "e.n"))
+            .groupBy(F.col("set_id").alias("b"), F.col("e.set_id").alias("a")).count()
+            .groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b"))
+
+
+def _remaining_pairs(split: DataFrame) -> DataFrame:
+    """All pairs of a list in different components: those outside the largest one meet all members."""
+    left, right = split.filter("component != largest").alias("l"), split.alias("r")
+    apart = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") != F.col("r.component"))
+    return (left.join(right, apart & _close("l.n", "r.n"))
             .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct())
 
 
@@ -253,9 +282,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = stored(_postings(docs, frequency).withColumns({"before": F.when(close & (before != F.col("set_id")), before),
                                                            "shared": before.isNotNull() | after.isNotNull()})
                    .filter("shared").drop("shared"), "signature-lists")
-    links = stored(_verified(stored(_neighbour_pairs(lists), "pairs"), docs, sets), "links")
-    more = stored(_pairs_between(lists, connected_components(links)), "pairs")
-    links = links.union(stored(_verified(more, docs, sets), "links"))
+    links, turn = stored(_verified(stored(_neighbour_pairs(lists), "pairs"), docs, sets), "links"), 0
+    split = _split_lists(lists, links)
+    while True:  # as long as it pays, one comparison per set; then what is left is compared in full
+        pairs = stored(_elected_pairs(split, turn), "pairs")
+        found = stored(_verified(pairs, docs, sets), "links")
+        links, turn = links.union(found), turn + 1
+        split = _split_lists(split, links)
+        if 50 * found.count() <= pairs.count():
+            break
+    links = links.union(stored(_verified(stored(_remaining_pairs(split), "pairs"), docs, sets), "links"))
 
     members = (sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root
 
@@ -23,3 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Most rows of a few numbers each that a join may send to every executor; some tens of MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a stored table of a few numbers per row, marked for broadcast if it has few rows.
+
+    Beyond BROADCAST_ROWS the join shuffles both sides; its result is the same.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shelfwise.llm.labelled import fold, training_rows
 from shelfwise.llm.tables import read_table, stored
@@ -59,7 +60,7 @@ def word_stems(text: str | None) -> np.ndarray:
     return np.where(lengths[:, None] >= np.array([*STEMS[:-1], 1]), (head[:, None] & masks) * np.uint64(0x9E3779B97F4A7C15) ^ tags, 0)
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def copy_family(texts: pd.Series) -> pd.Series:
     """A number that copies and near copies of a text mostly share: the least hash among its long words."""
     def least(text: str | None) -> int:
