@@ -1,8 +1,8 @@
 """Toxicity: many weak voters, a generative model of their votes, and a linear classifier.
 
 Voters are lexicon entries and patterns.  The lexicon is mined from labelled text: words and
-word stems that occur in toxic documents far more often than in others, more often than
-chance would have it; of copies, one is counted.  It thereby follows
+word stems that occur, or occur repeatedly, in toxic documents far more often than in others,
+more often than chance would have it; of copies, one is counted.  It thereby follows
 the languages and the vocabulary of the corpus.  Patterns look at the density of such words,
 and one voter speaks for a clean document when no other has anything to say.
 
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from shelfwise.llm.labelled import fold, training_rows
+from shelfwise.llm.ngram_join import shingles
 from shelfwise.llm.tables import read_table, stored
 
 TRAINING_ROWS = 20_000
@@ -42,6 +43,9 @@ DENSITIES = (0.002, 0.01, 0.03)
 RELATED = 0.3
 LABEL_ACCURACY = 0.95
 
+#: Turns the number of a stem into that of the stem occurring at least twice in a text.
+REPEATED = np.uint64(0x5851F42D4C957F2D)
+
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
@@ -60,22 +64,24 @@ def word_stems(text: str | None) -> np.ndarray:
     return np.where(lengths[:, None] >= np.array([*STEMS[:-1], 1]), (head[:, None] & masks) * np.uint64(0x9E3779B97F4A7C15) ^ tags, 0)
 
 
+def entries(stems: np.ndarray) -> np.ndarray:
+    """What a lexicon may hold of a text: its distinct stems, and those that occur at least twice."""
+    found, times = np.unique(stems[stems != 0], return_counts=True)
+    return np.concatenate((found, found[times > 1] ^ REPEATED))
+
+
 @F.pandas_udf(LongType())
 def copy_family(texts: pd.Series) -> pd.Series:
-    """A number that copies and near copies of a text mostly share: the least hash among its long words."""
-    def least(text: str | None) -> int:
-        stems = word_stems(text)
-        long_words = stems[stems[:, 2] != 0, 3] * np.uint64(0xD6E8FEB86659FD93)
-        long_words = (long_words ^ (long_words >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return int(long_words.min().view(np.int64)) if len(long_words) else len(text or "")
-    return pd.Series([least(text) for text in texts], dtype="int64")
+    """A number that copies and near copies of a text mostly share, and other texts do not: its least shingle."""
+    least = [shingles(text)[:1] for text in texts]
+    return pd.Series([int(x.view(np.int64)[0]) if len(x) else 0 for x in least], dtype="int64")
 
 
 def _mined(sample: DataFrame) -> np.ndarray:
     """Stems that point to toxic documents, most frequent first; at most VOTERS."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(word_stems(t)) for t in batch["text"]]
+            found = [entries(word_stems(t)) for t in batch["text"]]
             stems, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True)
             toxic = np.bincount(place, np.repeat(batch["label"].to_numpy(float), [len(x) for x in found]), len(stems))
             yield pd.DataFrame({"stem": stems.view(np.int64), "toxic": toxic.astype(int),
@@ -83,7 +89,7 @@ def _mined(sample: DataFrame) -> np.ndarray:
 
     totals = (sample.select("text", "label").mapInPandas(count, "stem long, toxic long, documents long")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents")))
-    totals = stored(totals.filter("stem != 0"), "stem-counts")
+    totals = stored(totals, "stem-counts")
     share = sample.agg(F.avg("label")).first()[0] or 0.5
     # Among so many stems, this many toxic documents would not come together by chance.
     support = max(3.0, float(np.log(max(1, totals.count())) / -np.log(share)) if share < 1 else 3.0)
@@ -99,10 +105,11 @@ def votes(texts: pd.Series, lexicon: np.ndarray) -> np.ndarray:
     for row, text in zip(out, texts):
         stems = word_stems(text)
         if len(lexicon) and len(stems):
-            place = np.minimum(np.searchsorted(lexicon, stems), len(lexicon) - 1)
-            hit = lexicon[place] == stems
+            own = entries(stems)
+            place = np.minimum(np.searchsorted(lexicon, own), len(lexicon) - 1)
+            hit = lexicon[place] == own
             row[place[hit]] = 1
-            row[len(lexicon):-1] = hit.any(1).mean() > np.array(DENSITIES)
+            row[len(lexicon):-1] = np.isin(stems, [*own[hit], *(own[hit] ^ REPEATED)]).any(1).mean() > np.array(DENSITIES)
             row[-1] = not hit.any()
     return out
 
