@@ -71,8 +71,10 @@ def recipes(prints: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256, text_chars``."""
     rows = recipes(stored(fingerprints(docs), "chunk-recipes"))
-    groups = rows.groupBy("recipe").agg(F.count("*").alias("group_size"),
-                                        F.min(F.struct(-F.col("text_chars"), F.col("doc_id").isNull(), "doc_id")).alias("best"))
+    # Stored, so that the join below deals out its rows by itself and can split a group of very many copies.
+    groups = stored(rows.groupBy("recipe").agg(
+        F.count("*").alias("group_size"),
+        F.min(F.struct(-F.col("text_chars"), F.col("doc_id").isNull(), "doc_id")).alias("best")), "text-groups")
     same_row = Window.partitionBy("doc_id", "text_sha256").orderBy(F.desc("text_chars"))
     return (rows.join(groups, "recipe")
             .withColumn("keep_id", F.col("best.doc_id"))
