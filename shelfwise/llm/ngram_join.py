@@ -9,7 +9,13 @@ lack at most d, so it is enough to index a prefix of the order from which d dele
 cannot remove every signature.  Rare tokens are signatures by themselves; frequent ones,
 which would bring unrelated documents together, count only in pairs.  Pairs are formed
 within small hash classes, so the prefix grows a little and their number stays in
-proportion to n.  Every pair that is reported has been verified on the full sets.
+proportion to n.
+
+The smaller of two similar sets has nearly all its tokens in common with the larger one.  So
+it needs a much shorter prefix, and two sets meet only where the smaller one's short prefix
+has the signature.  The tokens that come after a signature limit what two sets can have in
+common; sets that only share a passage with many others fail there.  Every pair that is
+reported has been verified on the full sets.
 
 Equal sets are one class from the start, and copies are never paired with each other.  Only
 the components are asked for.  So each class is first compared with a few neighbours, then,
@@ -42,6 +48,7 @@ FREQUENT, FEW = 2, 30
 NEIGHBOURS = 3
 #: Sets that are compared with one other in the same task.
 PARTNERS = 500
+POSTING = "signature long, set_id long, n int, left int, small boolean"
 
 _RANDOM = np.random.default_rng(5)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,19 +113,26 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
-def signatures(tokens: np.ndarray, frequency: np.ndarray, frequent_from: float) -> np.ndarray:
-    """Signatures of a set such that similar sets, unless equal, share at least one."""
+def signatures(tokens: np.ndarray, frequency: np.ndarray, frequent_from: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of a set such that similar sets, unless equal, share at least one.
+
+    With each, how many tokens a set that shares it but no rarer one can have in common with
+    this set, and whether this set has to be found by it when it is the smaller one.
+    """
     n = len(tokens)
-    lacking = n - least_overlap(n) + 1  # deletions that must not be enough
-    if lacking == 1 and n < 4:
-        return tokens[:0]  # only an equal set is similar
+    as_larger = n - least_overlap(n) + 1  # deletions that must not be enough
+    as_smaller = n - -(-2 * SIMILARITY * n // (100 + SIMILARITY)) + 1
+    if as_larger == 1:  # only an equal set is similar
+        return tokens[:0], np.zeros(0, np.int64), np.zeros(0, bool)
     count = frequency[_bucket(tokens)]
     order = np.lexsort((tokens, count))
     tokens, common = tokens[order], count[order] >= frequent_from
-    singles = tokens[~common][:lacking]
-    out, rest, common_tokens = [singles], lacking - len(singles), tokens[common]
-    if rest <= 0:
-        return singles
+    singles = tokens[~common][:as_larger]
+    place = np.arange(len(singles))
+    found, left, small = [singles], [n - place], [place < as_smaller]
+    rare, common_tokens = len(singles), tokens[common]
+    if rare == as_larger:
+        return singles, left[0], small[0]
     # The pair's smaller set decides the number of hash classes, so a set also covers smaller partners.
     for level in range(least_overlap(n).bit_length(), n.bit_length() + 1):
         classes = np.uint64(max(1, (1 << level >> 1) // 4))
@@ -126,15 +140,19 @@ def signatures(tokens: np.ndarray, frequency: np.ndarray, frequent_from: float)
         _, first = np.unique(kind, return_index=True)
         repeat = np.ones(len(kind), bool)
         repeat[first] = False  # deleting all but one of a class removes its pairs
-        end = np.flatnonzero(repeat)[rest - 1] + 1
+        repeats = np.flatnonzero(repeat)
+        end = repeats[as_larger - rare - 1] + 1
+        own_end = repeats[as_smaller - rare - 1] + 1 if level == n.bit_length() and as_smaller > rare else 0
         by_kind = np.lexsort((common_tokens[:end], kind[:end]))
-        kinds, members = kind[by_kind], common_tokens[by_kind]
+        kinds, members, own = kind[by_kind], common_tokens[by_kind], by_kind < own_end
         for gap in range(1, len(members)):
             same = kinds[gap:] == kinds[:-gap]
             if not same.any():
                 break
-            out.append(_mixed(members[:-gap][same] * _ODD[3] + members[gap:][same] * _ODD[4] + np.uint64(level)))
-    return np.concatenate(out)
+            found.append(_mixed(members[:-gap][same] * _ODD[3] + members[gap:][same] * _ODD[4] + np.uint64(level)))
+            left.append(np.full(len(found[-1]), n - rare))
+            small.append((own[:-gap] & own[gap:])[same])
+    return np.concatenate(found), np.concatenate(left), np.concatenate(small)
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,7 +185,7 @@ def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """``signature, set_id, n``; a task emits a set once, however many copies it reads."""
+    """``signature, set_id, n, left, small``; a task emits a set once, however many copies it reads."""
     shared = docs.sparkSession.sparkContext.broadcast(frequency)  # BUCKETS numbers
     frequent_from = FREQUENT * float(frequency.mean()) + FEW
 
@@ -182,12 +200,14 @@ def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                     found.append(signatures(tokens, shared.value, frequent_from))
                     owners.append(own)
                     sizes.append(len(tokens))
-            lengths = [len(x) for x in found]
-            yield pd.DataFrame({"signature": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64),
+            lengths = [len(x) for x, _, _ in found]
+            yield pd.DataFrame({"signature": np.concatenate([np.zeros(0, np.uint64), *(x for x, _, _ in found)]).view(np.int64),
                                 "set_id": np.repeat(np.array(owners, np.int64), lengths),
-                                "n": np.repeat(np.array(sizes, np.int32), lengths)})
+                                "n": np.repeat(np.array(sizes, np.int32), lengths),
+                                "left": np.concatenate([np.zeros(0, np.int64), *(x for _, x, _ in found)]),
+                                "small": np.concatenate([np.zeros(0, bool), *(x for _, _, x in found)])})
 
-    return docs.select("text").mapInPandas(emit, "signature long, set_id long, n int")
+    return docs.select("text").mapInPandas(emit, POSTING)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,46 +242,58 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "set_id", "text").mapInPandas(compare, "a long, b long"))
 
 
+def _possible(smaller: str, larger: str) -> Column:
+    """Whether two sets can be similar by their sizes and by what is left from their shared signature on."""
+    return F.expr(f"{100 + SIMILARITY} * least({smaller}.left, {larger}.left) >= {SIMILARITY} * ({smaller}.n + {larger}.n)")
+
+
 def _neighbour_pairs(lists: DataFrame) -> DataFrame:
-    """Each set with up to NEIGHBOURS of those before it in size, by the lists in which they are neighbours."""
-    shared = lists.filter("before is not null").groupBy(F.col("set_id").alias("b"), F.col("before").alias("a")).count()
+    """Each set with up to NEIGHBOURS smaller ones, by the lists in which they are neighbours."""
+    shared = (lists.withColumn("own", F.struct("n", "left")).filter(F.col("before.set_id") != F.col("set_id"))
+              .filter(_possible("before", "own")).groupBy(F.col("set_id").alias("b"), F.col("before.set_id").alias("a")).count())
     best = shared.groupBy("b").agg(F.sort_array(F.collect_list(F.struct("count", "a")), False).alias("found"))
     return best.select(F.explode(F.slice("found", 1, NEIGHBOURS)).alias("f"), "b").select("f.a", "b")
 
 
 def _split_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The signature lists whose sets ``links`` do not join yet, with each set's component and the list's largest one."""
+    """The signature lists whose sets ``links`` do not join yet, with each set's component and the list's largest one.
+
+    Sets for which no other one in the list is possible leave it.
+    """
     components = stored(connected_components(links), "components").toDF("set_id", "component")
-    placed = (lists.select("signature", "set_id", "n").join(broadcast_if_small(components), "set_id", "left")
+    placed = (lists.select("signature", "set_id", "n", "left", "small").join(broadcast_if_small(components), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
-    split = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select("signature"))
-    placed = stored(placed.join(broadcast_if_small(stored(split, "split-lists")), "signature").distinct(), "split-lists")
+    some = placed.groupBy("signature").agg(F.min(F.when(F.col("small"), F.col("n"))).alias("n"),
+                                           F.max(F.when(F.col("small"), F.col("left"))).alias("left"),
+                                           F.min("component").alias("low"), F.max("component").alias("high"))
+    some = stored(some.filter("low != high and n is not null").select("signature", F.struct("n", "left").alias("best")), "split-lists")
+    placed = (placed.withColumn("own", F.struct("n", "left")).join(broadcast_if_small(some), "signature")
+              .filter(F.col("small") | _possible("best", "own")).drop("own", "best").distinct())
+    placed = stored(placed, "split-lists")
     sizes = placed.groupBy("signature", "component").agg(F.count("*").alias("members"))
-    largest = sizes.groupBy("signature").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    largest = (sizes.groupBy("signature").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
+                                              F.count("*").alias("components")).filter("components > 1").drop("components"))
     return stored(placed.join(largest, "signature"), "split-lists")
 
 
-def _close(n: str, other: str) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return 100 * F.least(n, other) >= SIMILARITY * F.greatest(n, other)
-
-
 def _elected_pairs(split: DataFrame, turn: int) -> DataFrame:
-    """Each set outside the largest component of a list with one inside, by the lists in which it is elected."""
-    elected = (split.filter("component = largest").groupBy("signature")
-               .agg(F.min_by(F.struct("set_id", "n"), F.xxhash64("set_id", F.lit(turn))).alias("e")))
-    return (split.filter("component != largest").join(elected, "signature").filter(_close("n", "e.n"))
-            .groupBy(F.col("set_id").alias("b"), F.col("e.set_id").alias("a")).count()
+    """Each set outside the largest component of a list with one inside, by the lists in which it is elected.
+
+    The first one elected is the smallest, with which most others are possible; later ones are picked by hash.
+    """
+    rank = F.xxhash64("set_id", F.lit(turn)) if turn else F.struct("n", "set_id")
+    elected = (split.filter("small and component = largest").groupBy("signature")
+               .agg(F.min_by(F.struct("set_id", "n", "left"), rank).alias("e")))
+    return (split.filter("component != largest").withColumn("own", F.struct("n", "left")).join(elected, "signature")
+            .filter(_possible("e", "own")).groupBy(F.col("set_id").alias("b"), F.col("e.set_id").alias("a")).count()
             .groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b"))
 
 
 def _remaining_pairs(split: DataFrame) -> DataFrame:
-    """All pairs of a list in different components: those outside the largest one meet all members."""
-    left, right = split.filter("component != largest").alias("l"), split.alias("r")
-    apart = (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") != F.col("r.component"))
-    return (left.join(right, apart & _close("l.n", "r.n"))
-            .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct())
+    """All possible pairs of a list in different components."""
+    apart = F.expr("l.signature = r.signature and l.component != r.component and (l.n < r.n or l.n = r.n and l.set_id < r.set_id)")
+    return (split.filter("small").alias("l").join(split.alias("r"), apart & _possible("l", "r"))
+            .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -276,12 +308,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         frequency[k * SLICE:(k + 1) * SLICE] = np.frombuffer(data, np.int64)
 
     sets = stored(rows.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")
-    by_size = Window.partitionBy("signature").orderBy("n", "set_id")
-    before, after = F.lag("set_id").over(by_size), F.lead("set_id").over(by_size)
-    close = 100 * F.lag("n").over(by_size) >= SIMILARITY * F.col("n")
-    lists = stored(_postings(docs, frequency).withColumns({"before": F.when(close & (before != F.col("set_id")), before),
-                                                           "shared": before.isNotNull() | after.isNotNull()})
-                   .filter("shared").drop("shared"), "signature-lists")
+    smaller = Window.partitionBy("signature").orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, -1)
+    larger = Window.partitionBy("signature").orderBy("n", "set_id")
+    before = F.last(F.when(F.col("small"), F.struct("set_id", "n", "left")), ignorenulls=True).over(smaller)
+    lists = stored(_postings(docs, frequency).withColumns({"before": before, "after": F.lead("set_id").over(larger)})
+                   .filter("before is not null or small and after is not null").drop("after"), "signature-lists")
     links, turn = stored(_verified(stored(_neighbour_pairs(lists), "pairs"), docs, sets), "links"), 0
     split = _split_lists(lists, links)
     while True:  # as long as it pays, one comparison per set; then what is left is compared in full
