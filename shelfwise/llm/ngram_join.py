@@ -18,10 +18,10 @@ common; sets that only share a passage with many others fail there.  Every pair
 reported has been verified on the full sets.
 
 Equal sets are one class from the start, and copies are never paired with each other.  Only
-the components are asked for.  So each class is first compared with a few neighbours, then,
-in rounds, with one elected member of the largest component around it.  Signature lists that
-still join several components are searched in full, but only between components.  That finds
-every component without all pairs of a large group.
+the components are asked for.  So each class is first compared with a few neighbours, then with
+elected members of the largest component around it, then with the few sets that share most
+signatures with it.  Signature lists that still join several components are searched in full,
+but only between components.  That finds every component without all pairs of a large group.
 
 NULL, empty and blank texts have no tokens and link with nothing.  Repeated rows are equal
 sets like any other.
@@ -247,12 +247,16 @@ def _possible(smaller: str, larger: str) -> Column:
     return F.expr(f"{100 + SIMILARITY} * least({smaller}.left, {larger}.left) >= {SIMILARITY} * ({smaller}.n + {larger}.n)")
 
 
-def _neighbour_pairs(lists: DataFrame) -> DataFrame:
-    """Each set with up to NEIGHBOURS smaller ones, by the lists in which they are neighbours."""
-    shared = (lists.withColumn("own", F.struct("n", "left")).filter(F.col("before.set_id") != F.col("set_id"))
-              .filter(_possible("before", "own")).groupBy(F.col("set_id").alias("b"), F.col("before.set_id").alias("a")).count())
+def _likeliest(shared: DataFrame) -> DataFrame:
+    """Of the pairs ``a, b, count``, those of each ``b`` with the NEIGHBOURS highest counts."""
     best = shared.groupBy("b").agg(F.sort_array(F.collect_list(F.struct("count", "a")), False).alias("found"))
-    return best.select(F.explode(F.slice("found", 1, NEIGHBOURS)).alias("f"), "b").select("f.a", "b")
+    return best.select(F.explode(F.slice("found", 1, NEIGHBOURS)).alias("f"), "b").select("f.a", "b", "f.count")
+
+
+def _neighbour_pairs(lists: DataFrame) -> DataFrame:
+    """Each set with the next smaller one of each list, and the number of lists in which they are neighbours."""
+    return (lists.withColumn("own", F.struct("n", "left")).filter(F.col("before.set_id") != F.col("set_id"))
+            .filter(_possible("before", "own")).groupBy(F.col("set_id").alias("b"), F.col("before.set_id").alias("a")).count())
 
 
 def _split_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -260,9 +264,10 @@ def _split_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
 
     Sets for which no other one in the list is possible leave it.
     """
-    components = stored(connected_components(links), "components").toDF("set_id", "component")
+    degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("links"))
+    components = stored(connected_components(links).toDF("set_id", "component").join(degrees, "set_id"), "components")
     placed = (lists.select("signature", "set_id", "n", "left", "small").join(broadcast_if_small(components), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+              .withColumns({"component": F.coalesce("component", "set_id"), "links": F.coalesce("links", F.lit(0))}))
     some = placed.groupBy("signature").agg(F.min(F.when(F.col("small"), F.col("n"))).alias("n"),
                                            F.max(F.when(F.col("small"), F.col("left"))).alias("left"),
                                            F.min("component").alias("low"), F.max("component").alias("high"))
@@ -276,24 +281,20 @@ def _split_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
     return stored(placed.join(largest, "signature"), "split-lists")
 
 
-def _elected_pairs(split: DataFrame, turn: int) -> DataFrame:
-    """Each set outside the largest component of a list with one inside, by the lists in which it is elected.
-
-    The first one elected is the smallest, with which most others are possible; later ones are picked by hash.
-    """
-    rank = F.xxhash64("set_id", F.lit(turn)) if turn else F.struct("n", "set_id")
+def _elected_pairs(split: DataFrame, rank: Column) -> DataFrame:
+    """Each set outside the largest component of a list with the first one inside, by the lists in which it is first."""
     elected = (split.filter("small and component = largest").groupBy("signature")
                .agg(F.min_by(F.struct("set_id", "n", "left"), rank).alias("e")))
     return (split.filter("component != largest").withColumn("own", F.struct("n", "left")).join(elected, "signature")
             .filter(_possible("e", "own")).groupBy(F.col("set_id").alias("b"), F.col("e.set_id").alias("a")).count()
-            .groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b"))
+            .groupBy("b").agg(F.max_by("a", "count").alias("a"), F.max("count").alias("count")))
 
 
 def _remaining_pairs(split: DataFrame) -> DataFrame:
-    """All possible pairs of a list in different components."""
+    """All possible pairs of a list in different components, and the number of such lists."""
     apart = F.expr("l.signature = r.signature and l.component != r.component and (l.n < r.n or l.n = r.n and l.set_id < r.set_id)")
     return (split.filter("small").alias("l").join(split.alias("r"), apart & _possible("l", "r"))
-            .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct())
+            .groupBy(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).count())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -313,16 +314,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     before = F.last(F.when(F.col("small"), F.struct("set_id", "n", "left")), ignorenulls=True).over(smaller)
     lists = stored(_postings(docs, frequency).withColumns({"before": before, "after": F.lead("set_id").over(larger)})
                    .filter("before is not null or small and after is not null").drop("after"), "signature-lists")
-    links, turn = stored(_verified(stored(_neighbour_pairs(lists), "pairs"), docs, sets), "links"), 0
-    split = _split_lists(lists, links)
-    while True:  # as long as it pays, one comparison per set; then what is left is compared in full
-        pairs = stored(_elected_pairs(split, turn), "pairs")
-        found = stored(_verified(pairs, docs, sets), "links")
-        links, turn = links.union(found), turn + 1
-        split = _split_lists(split, links)
-        if 50 * found.count() <= pairs.count():
-            break
-    links = links.union(stored(_verified(stored(_remaining_pairs(split), "pairs"), docs, sets), "links"))
+    links, split = None, lists
+    for candidates in (
+            lambda lists: _likeliest(_neighbour_pairs(lists)),
+            lambda split: _elected_pairs(split, F.struct("n", "set_id")),  # with the smallest one most others are possible
+            lambda split: _elected_pairs(split, F.struct(-F.col("links"), "set_id")),  # many copies may come from it
+            lambda split: _likeliest(_remaining_pairs(split)),
+            _remaining_pairs):
+        if links is not None:
+            split = _split_lists(split, links)
+        found = stored(_verified(stored(candidates(split).select("a", "b"), "pairs"), docs, sets), "links")
+        links = found if links is None else links.union(found)
 
     members = (sets.join(connected_components(links).toDF("set_id", "component"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
