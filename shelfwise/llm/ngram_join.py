@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.tables import broadcast_if_small, read_table, stored
+from shelfwise.llm.tables import broadcast_if_small, read_table, slices, stored
 
 WORDS = 5
 SIMILARITY = 75  # per cent
@@ -158,7 +158,7 @@ def signatures(tokens: np.ndarray, frequency: np.ndarray, frequent_from: float)
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per row its set's size and fingerprint; at the end, the task's token frequencies in slices."""
     frequency = np.zeros(BUCKETS, np.uint32)
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(text) for text in batch["text"]]
         if len(sets):
             frequency += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS).astype(np.uint32)
@@ -191,7 +191,7 @@ def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             found, owners, sizes = [], [], []
             for text in batch["text"]:
                 tokens = shingles(text)

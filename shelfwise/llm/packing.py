@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import read_table, stored
+from shelfwise.llm.tables import read_table, slices, stored
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -55,7 +55,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str | None = None, length: int
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or ""

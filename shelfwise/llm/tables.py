@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller batches, so that what a task derives from texts stays small in memory."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch[first:first + rows]
+
+
 #: Most rows of a few numbers each that a join may send to every executor; some tens of MB.
 BROADCAST_ROWS = 1_000_000
 
