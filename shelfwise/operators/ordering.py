@@ -5,7 +5,9 @@ global row number) makes Spark move every row into one partition.  These
 helpers get the same exact result in two phases:
 
 1. range-partition the rows on the ordering key, so each partition holds one
-   contiguous slice of the global order;
+   contiguous slice of the global order, and store them once with their slice
+   number (Spark samples the slice borders, so a second partitioning could
+   draw them elsewhere and counts would no longer belong to the rows);
 2. aggregate each slice (row count, sum) into a table with one row per
    partition, take the prefix over slices (that table is bounded by the
    number of partitions, so it is broadcast safely), and finish with a window
@@ -20,12 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import stored_once
+
 _SLICE = "__slice"
 
 
 def _slices(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(max(int(n), 1), *order).withColumn(_SLICE, F.spark_partition_id())
+    return stored_once(df.repartitionByRange(max(int(n), 1), *order).withColumn(_SLICE, F.spark_partition_id()), "ordered")
 
 
 def global_running(df: DataFrame, order: list[Column], value: str | None = None,

@@ -194,14 +194,8 @@ def _paths(spark, data_dir, model_rows: DataFrame, config: ForecastConfig):
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per task slot, so tree training runs on every core.
-
-    Small model-row tables are often one file, hence one partition; the
-    round-robin shuffle is paid once, before the rows are cached for the
-    many passes of tree training.  Large inputs keep their partitioning.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    """The rows dealt out by their keys, so that trees train on the same partitions whatever the input's files."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEYS)
 
 
 def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig | None = None,

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session for these jobs should carry.  AQE re-plans joins and
 # partition counts from real shuffle sizes; skew-join splitting protects
@@ -89,10 +91,19 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str, durable: bool = F
     return "/".join([checkpoint_root(spark), "shelfwise", tag, *scope, *parts])
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared storage and read it back, so that every use sees the same rows."""
+    path = f"{checkpoint_root(df.sparkSession)}/shelfwise/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parquet_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete parquet table can be read at ``path``."""
+    """True when a complete parquet table can be read at ``path``; errors other than its absence are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -3,8 +3,10 @@
 The ingest reads line files as they arrive (``readStream`` over the landing
 folder) and processes each micro-batch with ``foreachBatch``:
 
-* files already ingested by an earlier batch are skipped, so a re-delivered
-  file counts once even when it arrives in a later batch;
+* the first delivery of a file that arrives is the accepted one.  Its lines may
+  come in several batches; lines of any other delivery are skipped, so a
+  re-delivered file counts once;
+* lines that arrive before their file's header wait until it comes;
 * good rows, quarantined lines and the list of ingested files are written
   to folders named after the batch id, with overwrite.  A replayed batch
   (after a failure, Spark re-runs the last uncommitted batch id) rewrites
@@ -24,31 +26,68 @@ from shelfwise.session import parquet_exists, workspace
 from shelfwise.sources import landing
 from shelfwise.sources.tables import FEED_LINES_SCHEMA
 
+FILES_LOG = "feed_file string, accepted_at timestamp, header string, batch_id int"
+
 KINDS = {
     "sales": (landing.parse_sales_lines, landing.SALES_OUTPUT),
     "stock": (landing.parse_stock_lines, landing.STOCK_OUTPUT),
 }
 
 
+def _files_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """``feed_file, accepted_at, header`` of the files that earlier batches have seen."""
+    path = f"{root}/files"
+    log = (spark.read.schema(FILES_LOG).parquet(path) if parquet_exists(spark, path)
+           else spark.createDataFrame([], FILES_LOG)).where(F.col("batch_id") < batch_id)
+    return log.groupBy("feed_file").agg(F.min("accepted_at").alias("accepted_at"), F.max("header").alias("header"))
+
+
+def waiting_lines(spark: SparkSession, root: str, before_batch: int = 1 << 62) -> DataFrame:
+    """Lines of accepted deliveries whose header had not arrived before this batch."""
+    path = f"{root}/waiting"
+    if not parquet_exists(spark, path):
+        return spark.createDataFrame([], FEED_LINES_SCHEMA)
+    headed = _files_before(spark, root, before_batch).where("header is not null").select("feed_file")
+    return (spark.read.parquet(path).where(F.col("batch_id") < before_batch)
+            .join(headed, "feed_file", "left_anti").select(*FEED_LINES_SCHEMA.fieldNames()))
+
+
+def quarantined_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Rejected lines with a reason, those without a header so far included."""
+    parse, _ = KINDS[kind]
+    stored = spark.read.parquet(f"{root}/quarantine").select(*landing.QUARANTINE_OUTPUT)
+    return stored.unionByName(landing.quarantine_rows(parse(waiting_lines(spark, root))))
+
+
 def _ingest_batch(spark: SparkSession, root: str, kind: str):
     parse, output = KINDS[kind]
+    prefix = landing.SALES_PREFIX if kind == "sales" else landing.STOCK_PREFIX
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        lines = batch
-        files_log = f"{root}/files"
-        if parquet_exists(spark, files_log):
-            seen = spark.read.parquet(files_log).where(F.col("batch_id") < batch_id).select("feed_file")
-            lines = lines.join(seen, "feed_file", "left_anti")
-        parsed = parse(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        new = batch.where(F.col("feed_file").startswith(prefix)).persist(StorageLevel.MEMORY_AND_DISK)
+        before = _files_before(spark, root, batch_id)
+        now = new.groupBy("feed_file").agg(F.min("received_at").alias("first_at"))
+        accepted = now.join(before, "feed_file", "left").withColumn("accepted_at", F.coalesce("accepted_at", "first_at"))
+        new = new.join(accepted.select("feed_file", "accepted_at", F.col("header").alias("known")), "feed_file")
+        new = new.where(F.col("received_at") == F.col("accepted_at"))
+        headers = new.where("line_no = 1").groupBy("feed_file").agg(F.max("line").alias("header"))
+        files = (accepted.select("feed_file", "accepted_at").join(headers, "feed_file", "left")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        headed = headers.select("feed_file").union(before.where("header is not null").select("feed_file")).distinct()
+        lines = new.select(*FEED_LINES_SCHEMA.fieldNames())
+        # A header of an earlier batch goes with the lines that need it.
+        known = (accepted.where("header is not null").join(headers.select("feed_file"), "feed_file", "left_anti")
+                 .select("feed_file", F.lit(1).cast("bigint").alias("line_no"), F.col("accepted_at").alias("received_at"),
+                         F.col("header").alias("line")))
+        ready = (lines.unionByName(waiting_lines(spark, root, batch_id)).join(headed, "feed_file", "left_semi")
+                 .unionByName(known))
+        parsed = parse(ready).persist(StorageLevel.MEMORY_AND_DISK)
         landing.good_rows(parsed, output).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
         landing.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-        prefix = landing.SALES_PREFIX if kind == "sales" else landing.STOCK_PREFIX
-        lines.where(F.col("feed_file").startswith(prefix)).groupBy("feed_file") \
-            .agg(F.min("received_at").alias("received_at")) \
-            .write.mode("overwrite").parquet(f"{files_log}/batch_id={batch_id}")
-        parsed.unpersist()
-        batch.unpersist()
+        lines.join(headed, "feed_file", "left_anti").write.mode("overwrite").parquet(f"{root}/waiting/batch_id={batch_id}")
+        files.write.mode("overwrite").parquet(f"{root}/files/batch_id={batch_id}")
+        for kept in (parsed, files, batch):
+            kept.unpersist()
 
     return run
 
@@ -74,7 +113,7 @@ def run_ingest(spark: SparkSession, source: str, root: str, kind: str, max_files
 
 
 def ingest_root(spark: SparkSession, data_dir: str, kind: str) -> str:
-    return workspace(spark, data_dir, "landing", kind, durable=True)
+    return workspace(spark, data_dir, "landed", kind, durable=True)
 
 
 def exact_path_pattern(path: str) -> str:
@@ -153,7 +192,7 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for kind in ("sales", "stock"):
         root = ingest_feed(spark, data_dir, kind)
-        q = spark.read.parquet(f"{root}/quarantine").select("feed_file", "reason")
+        q = quarantined_lines(spark, root, kind).select("feed_file", "reason")
         out = q if out is None else out.unionByName(q)
     return out.groupBy("feed_file", "reason").agg(F.count(F.lit(1)).alias("bad_lines"))
 
@@ -161,6 +200,6 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_store_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily sales per store from landed sales files, late rows included."""
     staged_root = ingest_feed(spark, data_dir, "sales")
-    root = workspace(spark, data_dir, "streams", "daily_store_sales", durable=True)
+    root = workspace(spark, data_dir, "streams", "landed_store_sales", durable=True)
     run_daily_store_sales(spark, f"{staged_root}/rows", root)
     return latest_daily_store_sales(spark, root)

@@ -201,6 +201,25 @@ def test_stream_in_several_batches_with_restart_equals_one_pass(spark, odd_dir):
     assert rows.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(rows).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["sales", "stock"])
+def test_files_delivered_in_parts_lose_no_line(spark, odd_dir, kind):
+    """Some parts come before their file's header, and one file's header never comes."""
+    parse, output = landing_stream.KINDS[kind]
+    prefix = landing.SALES_PREFIX if kind == "sales" else landing.STOCK_PREFIX
+    lines = [x for x in _feed(odd_dir) if x[0].startswith(prefix)]
+    lines += [(f"{prefix}no-header.csv", *x[1:]) for x in lines[:30] if x[1] > 1]
+    df = spark.createDataFrame(lines, FEED_LINES_SCHEMA)
+    work = tempfile.mkdtemp(prefix="landing-test-")
+    for part, rows in enumerate(("line_no between 6 and 20", "line_no <= 5", "line_no > 20")):
+        df.where(rows).coalesce(1).write.parquet(f"{work}/src/part{part}")
+        landing_stream.run_ingest(spark, f"{work}/src/*", f"{work}/{kind}", kind)
+    parsed = parse(df)
+    for found, expected in ((spark.read.parquet(f"{work}/{kind}/rows").select(*output), landing.good_rows(parsed, output)),
+                            (landing_stream.quarantined_lines(spark, f"{work}/{kind}", kind), landing.quarantine_rows(parsed))):
+        assert found.count() == expected.count() > 0
+        assert found.exceptAll(expected).count() == 0
+
+
 def test_daily_store_sales_stream_counts_each_row_once(spark, odd_dir):
     got = landing_stream.daily_store_sales_stream(spark, odd_dir)
     rows = landing_stream.landing_sales_ingest(spark, odd_dir)
