@@ -120,10 +120,10 @@ def label_posteriors(vote: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
     toxic = 0.9 * labels + 0.05
     for _ in range(rounds):
         mass = np.array([(1 - toxic).sum(), toxic.sum()])
-        rates = np.stack([(vote * (1 - toxic)[:, None]).sum(0), (vote * toxic[:, None]).sum(0)])
+        rates = np.stack([(1 - toxic) @ vote, toxic @ vote])
         rates = (rates + 0.1) / (mass[:, None] + 1)  # how often a voter speaks up in clean and toxic documents
-        rest = vote - (rates[0] + toxic[:, None] * (rates[1] - rates[0]))
-        rest /= np.sqrt((rest ** 2).mean(0)) + 1e-6
+        rest = vote - np.stack([1 - toxic, toxic], 1).astype(np.float32) @ rates.astype(np.float32)
+        rest /= np.sqrt(np.einsum("ij,ij->j", rest, rest) / len(rest)) + 1e-6
         together = rest.T @ rest / len(vote)
         together[together < RELATED] = 0
         own = 1 / np.maximum(together.sum(0), 1)  # a voter that repeats others counts only for its own part
