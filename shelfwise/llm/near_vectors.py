@@ -1,18 +1,23 @@
 """Near-duplicate vectors by NN-descent.
 
 The neighbour graph starts from sorted random projections: vectors that fall on the same side
-of random planes lie together, and each is compared with a block around it.  Rounds of
-NN-descent follow: the neighbours of a vector, and those that have it as neighbour, are
-compared with each other, and everyone keeps the nearest found.
+of random planes lie together, and each is compared with a block around it.  More vectors need
+more planes, which part more pairs, so the number of projections grows with the planes.  Rounds
+of NN-descent follow: the neighbours of a vector, and those that have it as neighbour, are
+compared with each other, and everyone keeps the nearest found.  They end when hardly any new
+edge of at least SIMILARITY turns up.
 
 Edges of at least SIMILARITY join vectors into components.  A short neighbour list that is
 full of such edges may hide more of them.  Lists are therefore enlarged to the whole component,
 whose members are compared block by block; only the number of links leaves a block, not
 the pairs.
 
-At the end, the recall is audited: for AUDITED vectors all links are found by brute force.
-While less than RECALL of them lie within components, new projections and further rounds are
-added to the graph.
+At the end, the recall is audited in two ways.  For AUDITED vectors all links are found by brute
+force; each vector counts the same, however many links it has.  Where links are rare, such a
+sample holds next to none.  So the search also runs over PROBES invented vectors, each just
+similar enough to one given vector, and it is known which of them it should find.  They never
+join components.  While either recall is less than RECALL, new projections and further rounds
+are added to the graph.
 
 Cosines are in double precision.  Vectors that are NULL, empty, zero or have NULL or non-finite
 components link with nothing, nor do vectors of different lengths.  Equal vectors are compared
@@ -23,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pandas as pd
@@ -34,8 +40,11 @@ from shelfwise.llm.tables import read_table, stored
 
 SIMILARITY = 0.9
 NEIGHBOURS, BLOCK = 8, 256
-PROJECTIONS, ROUNDS = 6, 1
-AUDITED, RECALL = 200, 0.98
+#: Least number of projections; the neighbour lists start from these.
+PROJECTIONS = 6
+#: Rounds go on while more than this share of the edges of at least SIMILARITY is new.
+CHANGED = 0.01
+AUDITED, PROBES, RECALL = 200, 1000, 0.98
 EDGES = "u long, v long, cosine double"
 
 
@@ -77,7 +86,7 @@ def _projected(vectors: DataFrame, planes: int, seed: int) -> DataFrame:
                 yield part[["vec_id", "embedding", "side", "at"]]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"vec_id": [], "embedding": []})
+        held = pd.DataFrame({"vec_id": np.zeros(0, np.int64), "embedding": []})  # other types would round large ids
         for batch in batches:
             held = pd.concat([held, batch[["vec_id", "embedding"]]], ignore_index=True)
             while len(held) >= BLOCK:
@@ -132,8 +141,42 @@ def _descended(graph: DataFrame, vectors: DataFrame) -> DataFrame:
             .mapInPandas(compare, EDGES))
 
 
+def projections_needed(planes: int) -> int:
+    """Projections after which a pair at SIMILARITY has been on the same side of all planes with chance RECALL."""
+    together = (1 - acos(SIMILARITY) / pi) ** planes
+    return max(PROJECTIONS, ceil(log(1 - RECALL) / log(1 - together)))
+
+
+def _probes(vectors: DataFrame, count: int) -> DataFrame:
+    """``vec_id, embedding, origin``: invented vectors, each just similar enough to the vector ``origin``."""
+    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(min(PROBES, count // 10)).select("vec_id", "embedding").toPandas()
+    rng, rows = np.random.default_rng(0), []
+    cosine = SIMILARITY + 1e-4  # stays similar when rounded to single precision
+    for origin, unit in ((k, _unit(pd.Series([v]))[0]) for k, v in zip(sample["vec_id"], sample["embedding"])):
+        aside = rng.standard_normal(len(unit))
+        aside -= aside @ unit * unit
+        if len(unit) > 1:  # numbers have no direction aside
+            aside /= np.linalg.norm(aside)
+        probe = cosine * unit + (1 - cosine ** 2) ** 0.5 * aside
+        rows.append((int(rng.integers(-1 << 63, (1 << 63) - 1)), probe.tolist(), int(origin)))
+    probes = vectors.sparkSession.createDataFrame(rows, "vec_id long, embedding array<double>, origin long")
+    probes = probes.withColumn("embedding", F.col("embedding").cast(vectors.schema["embedding"].dataType))
+    return stored(probes.join(vectors.select("vec_id"), "vec_id", "left_anti"), "probes")
+
+
+def _missed_probes(probes: DataFrame, links: DataFrame, components: DataFrame) -> float:
+    """Share of ``probes`` without a link into the component of their origin."""
+    place = components.toDF("v", "component")
+    origins = (F.broadcast(probes.select("vec_id", F.col("origin").alias("v"))).join(place, "v", "left")
+               .select("vec_id", F.coalesce("component", "v").alias("own")))
+    ends = links.select("u", "v").union(links.select("v", "u")).toDF("vec_id", "v").join(F.broadcast(probes.select("vec_id")), "vec_id")
+    found = (ends.join(place, "v", "left").select("vec_id", F.coalesce("component", "v").alias("other"))
+             .join(origins, "vec_id").filter("own = other").select("vec_id").distinct().count())
+    return 1 - found / total if (total := probes.count()) else 0.0
+
+
 def _missed_share(vectors: DataFrame, components: DataFrame) -> float:
-    """Share of the true links of AUDITED vectors that lie between components."""
+    """Share of a vector's true links that lie between components, on average over those of AUDITED vectors that have any."""
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(AUDITED).select("vec_id", "embedding").toPandas()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,7 +191,7 @@ def _missed_share(vectors: DataFrame, components: DataFrame) -> float:
         "vec_id", F.coalesce("component", "vec_id").alias("component"))
     true = vectors.select("vec_id", "embedding").mapInPandas(search, "u long, v long").filter("u != v")
     share = (true.join(place.toDF("u", "one"), "u").join(place.toDF("v", "other"), "v")
-             .agg(F.avg(F.expr("double(one != other)"))).first()[0])
+             .groupBy("v").agg(F.avg(F.expr("double(one != other)")).alias("missed")).agg(F.avg("missed")).first()[0])
     return share or 0.0
 
 
@@ -177,22 +220,32 @@ def _link_counts(vectors: DataFrame, components: DataFrame) -> DataFrame:
 def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
     """One row per row of ``rows`` (``vec_id, embedding``): ``vec_id, n_links, component_id, kept``."""
     vectors = stored(usable(rows), "vectors")
-    planes = max(1, (vectors.count() // BLOCK).bit_length())
+    count = vectors.count()
+    planes = max(1, (count // BLOCK).bit_length())
+    probes = _probes(vectors, count)
+    searched = stored(vectors.select("vec_id", "embedding").union(probes.select("vec_id", "embedding")), "vectors")
+    is_near = F.col("cosine") >= SIMILARITY
     graph, links, seed = None, None, 0
     while True:
-        for _ in range(PROJECTIONS):
-            found = _projected(vectors, planes, seed)
+        for k in range(projections_needed(planes)):
+            found = _projected(searched, planes, seed)
+            found = found if k < PROJECTIONS else found.filter(is_near)  # the first ones fill the lists
             graph, seed = (found if graph is None else graph.union(found)), seed + 1
         graph = stored(graph, "neighbours")
-        near = graph.filter(F.col("cosine") >= SIMILARITY).select("u", "v")
+        near = graph.filter(is_near).select("u", "v")
         links = near if links is None else links.union(near)
         graph = stored(_best(graph), "neighbours")
-        for _ in range(ROUNDS):
-            found = stored(_descended(graph, vectors), "neighbours")
-            links = links.union(found.filter(F.col("cosine") >= SIMILARITY).select("u", "v"))
-            graph = stored(_best(graph.union(found)), "neighbours")
-        components = stored(connected_components(links), "components")
-        if _missed_share(vectors, components) <= 1 - RECALL:
+        while True:
+            found = stored(_descended(graph, searched), "neighbours")
+            links = links.union(found.filter(is_near).select("u", "v"))
+            before, graph = graph, stored(_best(graph.union(found)), "neighbours")
+            near = graph.filter(is_near)
+            if near.join(before.select("u", "v"), ["u", "v"], "left_anti").count() <= CHANGED * near.count():
+                break
+        invented = F.broadcast(probes.select("vec_id"))
+        given = links.join(invented, F.col("u") == F.col("vec_id"), "left_anti").join(invented, F.col("v") == F.col("vec_id"), "left_anti")
+        components = stored(connected_components(given), "components")
+        if max(_missed_share(vectors, components), _missed_probes(probes, links, components)) <= 1 - RECALL:
             break
     counts = _link_counts(vectors, components)
     result = (vectors.select(F.col("vec_id").alias("first"), "copies", "embedding")

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from shelfwise.llm import near_vectors
 from shelfwise.llm.near_vectors import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, cosine string"
@@ -26,3 +27,21 @@ def test_groups_match_all_cosines(spark):
     assert np.mean(right) >= 0.97
     assert all(found[k].n_links == 0 and found[k].component_id == k and found[k].kept for k in range(10_000, 10_005))
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_pairs_are_found_in_large_tables(spark, monkeypatch):
+    """Small blocks need as many planes for this table as the usual ones for a much larger one."""
+    monkeypatch.setattr(near_vectors, "BLOCK", 32)
+    rng = np.random.default_rng(4)
+    vectors, aside = rng.normal(size=(6_000, 64)), rng.normal(size=(200, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside -= (aside * vectors[:200]).sum(1, keepdims=True) * vectors[:200]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = 0.905 * vectors[:200] + (1 - 0.905 ** 2) ** 0.5 * aside
+    copies = np.repeat(vectors[-1:], 300, 0) + rng.normal(size=(300, 64)) * 0.01  # one group with most of the links
+    rows = [(k, v.tolist(), "x") for k, v in enumerate(np.concatenate([vectors, partners, copies]))]
+    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()}
+    assert len(found) == len(rows)
+    recall = np.mean([found[6_000 + k].component_id == k for k in range(200)])
+    assert recall >= 0.95, recall
+    assert all(r.n_links <= 1 for k, r in found.items() if k < 5_999)
