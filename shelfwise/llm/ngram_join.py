@@ -122,7 +122,7 @@ def signatures(tokens: np.ndarray, frequency: np.ndarray, frequent_from: float)
     n = len(tokens)
     as_larger = n - least_overlap(n) + 1  # deletions that must not be enough
     as_smaller = n - -(-2 * SIMILARITY * n // (100 + SIMILARITY)) + 1
-    if as_larger == 1:  # only an equal set is similar
+    if 100 * n < SIMILARITY * (n + 1):  # one more token is too many, so only an equal set is similar
         return tokens[:0], np.zeros(0, np.int64), np.zeros(0, bool)
     count = frequency[_bucket(tokens)]
     order = np.lexsort((tokens, count))

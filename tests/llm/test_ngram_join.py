@@ -62,3 +62,18 @@ def test_shared_passages_and_chains_of_edits(spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {component for _, _, component in expected}
+
+
+def test_short_texts_link_with_their_extensions(spark):
+    """Three shingles of four are just enough, whether they are rare in the corpus or frequent."""
+    rng, rows = random.Random(3), []
+    for copies in (1, 1, 60):
+        text = invented(rng, 7)
+        for found in [text] * copies + [f"{text} {invented(rng, 1)}", f"{invented(rng, 1)} {text}"]:
+            rows.append(document(len(rows) + 1, found))
+    for words in (5, 6):  # one more word is too much for these
+        text = invented(rng, words)
+        rows += [document(len(rows) + 1, text), document(len(rows) + 2, f"{text} {invented(rng, 1)}")]
+    expected = expected_groups(rows)
+    assert len({component for _, _, component in expected}) == 7
+    assert found_groups(spark.createDataFrame(rows, SCHEMA).repartition(4)) == expected
