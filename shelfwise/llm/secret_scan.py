@@ -6,7 +6,9 @@ without a gap).  The entropy of its characters is kept up to date from the count
 character that enters and the one that leaves; a string whose entropy passes the threshold
 of its character class is reported from the first such window to the last.  An allow-list
 suppresses candidates that are random by nature but not secret, such as UUIDs.  It never
-suppresses the known forms.
+suppresses the known forms.  Placeholder words from manuals suppress only the random string that
+they are part of: where a candidate has such a word, names and paths around its values are cut
+off first, and each value is judged by itself.
 
 Everything runs as DataFrame functions, inside the row: nothing is shuffled.  NULL and
 empty texts have no spans.  Positions count Unicode characters from 0; ends are exclusive.
@@ -32,11 +34,15 @@ CANDIDATE = rf"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-
 CLASS_THRESHOLDS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 3.5), (r"^.*$", 3.8))
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",       # UUID
-    r"(?i)example|changeme|placeholder|your[_-]",                     # placeholders in manuals
     r"^(?:[A-Za-z]+|[0-9]{1,4})(?:[/_=-]+(?:[A-Za-z]+|[0-9]{1,4}))+$",  # words and numbers in paths, slugs and dates
     r"(?i)0123456789|abcdefghij",                                     # written-out alphabets
 )
 
+PLACEHOLDER = r"(?i:example|changeme|placeholder|your[_-])"
+#: A value within a candidate: what follows = if no placeholder is in it, else from the first piece on that is no plain word or number.
+VALUE = (rf"((?:(?<==)(?![^=]*{PLACEHOLDER})|(?<![A-Za-z0-9+])(?!(?:[A-Za-z]+|[0-9]{{1,4}})(?:[/_=-]|$)))"
+         rf"(?=[^=]*[0-9])(?=[^=]*[A-Za-z])[^=]{{{WINDOW},}}(?:=+$)?)")
+
 _SPAN = "struct<start:int,kind_rank:int,end:int>"
 
 
@@ -97,10 +103,13 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     none = F.expr(f"cast(array() as array<{_SPAN}>)")
     text = F.coalesce(F.col("text"), F.lit(""))
     long_enough = f"length(regexp_extract(m.value, r'{ASSIGN}', 2)) >= 6"
+    candidates = (f"flatten(transform({_matches('text', CANDIDATE)}, c -> if(c.value rlike r'{PLACEHOLDER}',"
+                  f" transform({_matches('c.value', VALUE)}, v -> struct(c.start + v.start as start, v.value as value)), array(c))))")
     entropy = F.expr(
-        f"transform(filter(transform(filter({_matches('text', CANDIDATE)}, m -> not (" +
+        f"transform(filter(transform(filter({candidates}, m -> not (" +
         " or ".join(f"m.value rlike r'{p}'" for p in ALLOWED) +
-        f")), m -> struct(m.start as start, {_hot_range('m.value')} as hot)), m -> m.hot.hi > 0),"
+        f")), m -> struct(m.start as start, m.value as value, {_hot_range('m.value')} as hot)),"
+        f" m -> m.hot.hi > 0 and not substr(m.value, m.hot.lo + 1, m.hot.hi - m.hot.lo) rlike r'{PLACEHOLDER}'),"
         f" m -> struct(m.start + m.hot.lo as start, {KINDS.index('entropy')} as kind_rank, m.start + m.hot.hi as end))")
     return docs.withColumn("secret_spans", F.sort_array(F.concat(
         F.when(text.rlike(ASSIGN), _spans("text", ASSIGN, "assign", long_enough)).otherwise(none),

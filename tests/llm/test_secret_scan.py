@@ -33,3 +33,15 @@ def test_redaction_removes_spans_and_nothing_else(spark):
     assert [tuple(r) for r in redacted(docs).orderBy("doc_id").collect()] == [
         (1, "a [SECRET] b", "x"), (2, None, "x"), (3, "clean", None)]
     assert redacted(docs.limit(0)).count() == 0
+
+
+def test_placeholder_words_hide_only_what_they_are_part_of(spark):
+    key = "Zx9Qw7Er5Ty3Ui1Op8As6Df4Gh2Jk0"  # made up, like all credentials here
+    shown = [f"example_service_key={key}", f"example_db_key={key}", f"your_s3_key={key}", f"docs/example/{key}", f"EXAMPLE-{key}",
+             f"changeme=aB/{key}", f"placeholder_key={key}=", f"{key}=example"]
+    hidden = ["wJ4lrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "key=your_own_api_key_goes_here_123", "docs/example/2026/01/some-long-page-name",
+              "example_id=123e4567-e89b-12d3-a456-426614174000", "Zx9Qw7ErChangeMe5Ty3Ui1Op8"]
+    docs = spark.createDataFrame([(i, f"set {t} now", "x") for i, t in enumerate(shown + hidden)], "doc_id long, text string, extra string")
+    rows = {r.doc_id: r.text for r in redacted(docs).collect()}
+    assert [rows[i] for i in range(len(shown)) if key[:20] in rows[i] or key[10:] in rows[i] or "[SECRET]" not in rows[i]] == []
+    assert [rows[len(shown) + i] for i in range(len(hidden))] == [f"set {t} now" for t in hidden]
