@@ -6,7 +6,8 @@ another role, or has an empty turn put before it.  Each repair has a cost, and d
 programming over the automaton of legal turns picks the cheapest repairs for the whole
 conversation.
 
-A conversation of any length is spread over tasks.  It is cut into blocks by turn number.
+A conversation of any length is spread over tasks.  Its rows are numbered in order and cut into
+blocks of BLOCK_TURNS rows, so turn numbers may be missing or repeat at will.
 A block is first reduced to its least cost from each role before it to each role at its end.
 The blocks' roles are then decided from these small tables, and each block is repaired by
 itself between the roles decided for it.
@@ -24,7 +25,8 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import read_table, stored
@@ -114,21 +116,51 @@ def _batched(frames: Iterator[pd.DataFrame], rows: int = 5_000) -> Iterator[pd.D
         yield pd.concat(held)
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each row's number within its conversation, from 0 in every slice."""
+    last, count = None, 0
+    for batch in batches:
+        if batch.num_rows:
+            ids = batch.column("conv_id").to_pandas()
+            number = ids.groupby(ids, sort=False).cumcount().to_numpy(np.int64, copy=True)
+            number[(ids == last).to_numpy()] += count
+            last, count = ids.iloc[-1], int(number[-1]) + 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number)], names=[*batch.schema.names, "number"])
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` (``conv_id, turn, role, text``) with their ``number`` in the conversation and their ``block``.
+
+    Slices of the global order are numbered by themselves; then the rows that a conversation has
+    in earlier slices are added.
+    """
+    order = ["conv_id", "turn", "role", "text", "tie"]  # the last one lets equal rows spread over slices
+    sliced = stored(rows.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+                    .select("conv_id", "turn", "role", "text", F.spark_partition_id().alias("slice"))
+                    .mapInArrow(_numbered, "conv_id string, turn long, role string, text string, slice int, number long"),
+                    "conversation-rows")
+    earlier = Window.partitionBy("conv_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.groupBy("conv_id", "slice").agg(F.count("*").alias("rows")).withColumn("before", F.sum("rows").over(earlier))
+              .filter("before is not null").drop("rows"))  # at most one conversation of each slice began earlier
+    return (sliced.join(F.broadcast(before), ["conv_id", "slice"], "left")
+            .withColumn("number", F.col("number") + F.coalesce("before", F.lit(0)))
+            .select("conv_id", F.floor(F.col("number") / BLOCK_TURNS).alias("block"), "number", "turn", "role", "text"))
+
+
 def formatted(turns: DataFrame) -> DataFrame:
     """``conv_id, turn, role, action, rendered`` for the rows of ``turns`` (``conv_id, turn, role, text``)."""
-    block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-1 << 40)).alias("block")
     # NULL ids form one conversation; -1 only stands in for them while rows are grouped.
     rows = turns.select(F.struct(F.col("conv_id").isNull().alias("none"), F.coalesce("conv_id", F.lit(-1)).alias("id")).alias("key"),
-                        block, "turn", F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("conv_id", F.to_json("key")).drop("key")
-    tables = (rows.select("conv_id", "block", "role", "turn", "text").repartition("conv_id", "block")
-              .sortWithinPartitions("conv_id", "block", "turn", "role", "text").select("conv_id", "block", "role")
+                        F.col("turn").cast("long").alias("turn"), F.lower(F.trim("role")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = in_blocks(rows.select(F.to_json("key").alias("conv_id"), "turn", "role", "text"))
+    tables = (rows.select("conv_id", "block", "role", "number").repartition("conv_id", "block")
+              .sortWithinPartitions("conv_id", "block", "number").select("conv_id", "block", "role")
               .mapInPandas(lambda b: _batched(_tabled(b)), "conv_id string, block long, costs array<long>"))
     decided = stored(tables.repartition("conv_id").sortWithinPartitions("conv_id", "block")
                      .mapInPandas(lambda b: _batched(_decided(b)), "conv_id string, block long, first int, last int, final boolean"),
                      "conversation-blocks")
     repaired = (rows.join(decided, ["conv_id", "block"]).repartition("conv_id", "block")
-                .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+                .sortWithinPartitions("conv_id", "block", "number")
                 .select("conv_id", "block", "first", "last", "final", "turn", "role", "text")
                 .mapInPandas(lambda b: _batched(_repaired(b)), "conv_id string, turn long, given_role string, before int,"
                                                                " state int, text string, closing boolean"))

@@ -9,7 +9,8 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwise.llm.chat import BEGIN, FILL, INSERT, MERGE, RELABEL, ROLES, cheapest_path, formatted, _BY_ROLE
+from shelfwise.llm.chat import (BEGIN, BLOCK_TURNS, FILL, INSERT, MERGE, RELABEL, ROLES, cheapest_path, formatted,
+                                in_blocks, _BY_ROLE)
 from shelfwise.llm.pieces import MODEL, PieceCodec, encoded
 
 
@@ -69,3 +70,17 @@ def test_conversations_alternate_and_keep_all_text(spark):
     assert texts[2] == "<|user|>\n<|end|>\n<|assistant|>\nfirst<|end|>\n"
     assert texts[5].count("<|user|>") == texts[5].count("<|assistant|>") == 750 and texts[5].count("<|end|>") == 1500
     assert formatted(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_blocks_are_bounded_whatever_the_turn_numbers(spark):
+    """Made-up turns: one conversation repeats its turn numbers, one has none, one has equal rows only."""
+    turns = [("a", k % 3, "user", f"t{k}") for k in range(2000)] + [("b", None, "user", f"t{k}") for k in range(1300)]
+    turns += [("c", 0, "user", "hi")] * 1500 + [("d", 5, "user", "x")]
+    rows = in_blocks(spark.createDataFrame(turns, "conv_id string, turn long, role string, text string").repartition(5)).collect()
+    by_conversation = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.conv_id, r.number)):
+        by_conversation[r.conv_id].append(r)
+    for name, found in by_conversation.items():
+        expected = sorted((t[1:] for t in turns if t[0] == name), key=lambda t: (t[0] or 0, *t[1:]))
+        assert [(r.turn, r.role, r.text) for r in found] == expected
+        assert [(r.number, r.block) for r in found] == [(k, k // BLOCK_TURNS) for k in range(len(expected))]
