@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,16 +36,39 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How this vocabulary splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MARKER, MARKER_ID = "<|endoftext|>", 50256
+LONG_BLANK = re.compile(r"\s{50000}")
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def load_encoder(path: str):
-    import tiktoken
+class Encoder:
+    """Byte-level BPE ids of a text, by a rank file and, beside it, the same vocabulary as ``.json``.
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={MARKER: MARKER_ID})
+    The fast library reads the ranks, but fails on white space that goes on for very long;
+    such texts take the other one, which gives the same ids.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={MARKER: MARKER_ID})
+        self.path, self.steady = path, None
+
+    def ids(self, text: str) -> list[int]:
+        if LONG_BLANK.search(text):
+            if self.steady is None:
+                from tokenizers import Tokenizer
+
+                self.steady = Tokenizer.from_file(os.path.splitext(self.path)[0] + ".json")
+            return self.steady.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all") if MARKER in text else self.fast.encode_ordinary(text)
+
+
+def load_encoder(vocabulary: str | None = None) -> Encoder:
+    """The encoder of ``vocabulary``; by default the file in the folder that TOKENIZER_DIR names on this machine."""
+    return Encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
 def tokenised_pieces(docs: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -54,13 +78,11 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str | None = None, length: int
     folder that TOKENIZER_DIR names on the executor.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        encoder = load_encoder(vocabulary)
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text = text or ""
-                ids = encoder.encode(text, allowed_special="all") if MARKER in text else encoder.encode_ordinary(text)
-                ids.append(END_ID)
+                ids = [*encoder.ids(text or ""), END_ID]
                 data, n = np.array(ids, "<u4").tobytes(), len(ids)
                 cuts = [0, *range(n % length or length, n + 1, length)] if n > length else [0, n]
                 rows += [(doc_id, k, a, b - a, data[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
