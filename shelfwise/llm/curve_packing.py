@@ -34,7 +34,7 @@ BLOCK_IDS = 65536
 HASHED_PLACES = 4096
 DIMENSIONS, BITS = 4, 15
 
-BLOCKS = "doc_id string, curve long, start long, doc_tokens long, ids binary"
+BLOCKS = "doc_id string, curve long, start long, doc_tokens long, size long, ids binary"
 PLACED = "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -78,6 +78,11 @@ def curve_position(ids: np.ndarray, directions: np.ndarray) -> np.ndarray:
     return ((point + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
 
 
+def _short(ids: np.ndarray) -> tuple[int, bytes]:
+    """How many ids there are, and their bytes: two for each if that is enough, which halves what is stored and sorted."""
+    return len(ids), ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
 def curve_blocks(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Ids of the documents in blocks, with the document's position on the curve.
 
@@ -89,10 +94,10 @@ def curve_blocks(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for batch in slices(batches):
             ids = [np.array([*encoder.ids(text or ""), END_ID], "<u4") for text in batch["text"]]
             keys = hilbert_key(np.stack([curve_position(x, directions) for x in ids]))
-            yield pd.DataFrame([(doc_id, key, first, len(x), x[first:first + BLOCK_IDS].tobytes())
+            yield pd.DataFrame([(doc_id, key, first, len(x), *_short(x[first:first + BLOCK_IDS]))
                                 for doc_id, key, x in zip(batch["doc_id"], keys, ids)
                                 for first in range(0, len(x), BLOCK_IDS)],
-                               columns=["doc_id", "curve", "start", "doc_tokens", "ids"])
+                               columns=["doc_id", "curve", "start", "doc_tokens", "size", "ids"])
 
     # Ids travel as text: pandas would turn a column of integers and NULLs into floats.
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(tokenise, BLOCKS)
@@ -114,8 +119,8 @@ def _packed_range(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.D
 
     for batch in slices(batches, 50):
         rows = []
-        for doc_id, start, total, ids in zip(batch["doc_id"], batch["start"], batch["doc_tokens"], batch["ids"]):
-            at, n = 0, len(ids) // 4
+        for doc_id, start, total, n, ids in zip(*(batch[c] for c in ("doc_id", "start", "doc_tokens", "size", "ids"))):
+            at, ids = 0, np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes()
             while at < n:
                 taken = min(n - at, length - filled)
                 waiting.append((doc_id, start + at, ids[4 * at:4 * (at + taken)], total, filled))

@@ -3,14 +3,15 @@
 For each language a suffix automaton holds every substring of a sample of its text.  A
 document is parsed into phrases, each the longest match that the automaton has from there
 on.  Text of the same language has long matches and needs few phrases.  The counts are
-normalised by the sample's size and the text's length, which estimates the cross-entropy in
-bits per character; the language with the lowest one wins.
+normalised by the text's length, which estimates the cross-entropy per character; the language
+with the lowest one wins.  A phrase costs the same in every language, and so does a letter that a
+language does not have, so one with hardly any sample is no cheap answer.
 
 Only letters are parsed.  Phrases end at word ends, so a word always costs the same and its
 counts are remembered.  The memory of known words is bounded and only saves time.
 
 The samples hold at most SAMPLE_DOCUMENTS documents and SAMPLE_CHARACTERS characters of each
-language.  The answer is ``und`` with score 0 for NULL texts, texts without a letter, and
+language; of a document longer than EXCERPT characters, those in its middle.  The answer is ``und`` with score 0 for NULL texts, texts without a letter, and
 if no language could be learnt.  The score is the lead over the second language, from 0 to
 1; with a single known language it is 1.
 """
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.labelled import fold
 from shelfwise.llm.tables import read_table
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 100, 40_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, EXCERPT = 100, 40_000, 10_000
 KNOWN_WORDS = 1 << 19
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
@@ -65,13 +66,13 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 
 def phrases(word: str, moves: list[dict[str, int]]) -> int:
-    """Longest matches needed to spell ``word``; an unknown character is one by itself."""
+    """Longest matches needed to spell ``word``; an unknown character ends one and counts as another."""
     count, state, start = 1, 0, moves[0]
     for character in word:
         following = moves[state].get(character)
         if following is None:
-            count += 1
             following = start.get(character, 0)
+            count += 1 if following else 2
         state = following
     return count
 
@@ -95,7 +96,9 @@ class PhraseCounts(dict):
 def language_samples(docs: DataFrame, held_out) -> list[tuple[str, str]]:
     """``(lang, text)`` with whole documents of each language, shorter ones first within the hash-picked ones."""
     known = docs.filter(F.col("lang").isNotNull() & ~F.coalesce(held_out, F.lit(True))
-                        & F.length("text").between(1, SAMPLE_CHARACTERS // 4)).select("doc_id", "lang", "text")
+                        & (F.length("text") > 0))
+    middle = F.greatest(F.lit(1), F.floor((F.length("text") - EXCERPT) / 2).cast("int") + 1)
+    known = known.select("doc_id", "lang", F.substring("text", middle, F.lit(EXCERPT)).alias("text"))
     # Ids are picked first, so texts of other documents are never sorted; partial results are as small as the sample.
     picked = (known.groupBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_DOCUMENTS)).alias("slot"))
               .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(1)), "doc_id")).alias("least"))
@@ -112,7 +115,6 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
     held_out = fold(FOLDS) == HELD_OUT
     samples = language_samples(docs, held_out)
     names = [name for name, _ in samples]
-    bits = np.log2([len(text) for _, text in samples])
     automata = docs.sparkSession.sparkContext.broadcast([suffix_automaton(text) for _, text in samples])
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,7 +128,7 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
                     answers.append((UNKNOWN, 0.0))
                     continue
                 rows = [known[word] for word in text.lower().split()]
-                entropy = known.table[rows].sum(0) * bits / len(text)
+                entropy = known.table[rows].sum(0) / len(text)
                 order = np.argsort(entropy, kind="stable")
                 lead = 1 - entropy[order[0]] / entropy[order[1]] if len(names) > 1 else 1.0
                 answers.append((names[order[0]], float(lead)))

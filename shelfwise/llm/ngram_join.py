@@ -24,7 +24,8 @@ signatures with it.  Signature lists that still join several components are sear
 but only between components.  That finds every component without all pairs of a large group.
 
 NULL, empty and blank texts have no tokens and link with nothing.  Repeated rows are equal
-sets like any other.
+sets like any other.  Rows without a ``doc_id`` link like others, and get their component's least
+id, or NULL if no row there has one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,10 +164,10 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = [shingles(text) for text in batch["text"]]
         if len(sets):
             frequency += np.bincount(_bucket(np.concatenate(sets)), minlength=BUCKETS).astype(np.uint32)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "set_id": [set_id(s) for s in sets],
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n": [len(s) for s in sets], "set_id": [set_id(s) for s in sets],
                             "slice": -1, "frequency": None})
     used = [k for k in range(BUCKETS // SLICE) if frequency[k * SLICE:(k + 1) * SLICE].any()]
-    yield pd.DataFrame({"doc_id": None, "n": None, "set_id": None, "slice": used,
+    yield pd.DataFrame({"doc_id": None, "text_key": 0, "n": None, "set_id": None, "slice": used,
                         "frequency": [frequency[k * SLICE:(k + 1) * SLICE].tobytes() for k in used]})
 
 
@@ -184,11 +186,19 @@ def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"slice": list(total), "frequency": [x.astype(np.int64).tobytes() for x in total.values()]})
 
 
-def _postings(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """``signature, set_id, n, left, small``; a task emits a set once, however many copies it reads."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequency)  # BUCKETS numbers
-    frequent_from = FREQUENT * float(frequency.mean()) + FEW
+def _text_key() -> Column:
+    """What tells rows without an id apart: their text.  It is 0 for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("text_key")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, text``; of equal texts without an id only one is left."""
+    rows = docs.select("doc_id", _text_key(), "text")
+    return rows.filter("doc_id is not null").union(rows.filter("doc_id is null").dropDuplicates(["text_key"]))
 
+
+def _postings(docs: DataFrame, shared: Broadcast, frequent_from: float) -> DataFrame:
+    """``signature, set_id, n, left, small``; a task emits a set once, however many copies it reads."""
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()
         for batch in slices(batches):
@@ -218,7 +228,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     counts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
     meetings = pairs.join(counts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b")
     needs = meetings.select("a", "part", "b").union(meetings.select("a", "part", "a").distinct()).toDF("a", "part", "set_id")
-    needs = stored(needs.join(sets, "set_id").withColumnRenamed("doc_id", "of_doc"), "meetings")
+    needs = stored(needs.join(sets, "set_id").withColumnsRenamed({"doc_id": "of_doc", "text_key": "of_text"}), "meetings")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         leader, first = None, np.zeros(0, np.uint64)
@@ -236,7 +246,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                     similar.append(a == leader and 100 * common >= SIMILARITY * (len(first) + len(tokens) - common))
             yield batch.loc[similar, ["a", "set_id"]].set_axis(["a", "b"], axis=1)
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(needs), F.col("doc_id") == F.col("of_doc"))
+    own = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
+    texts = _texts(docs).join(broadcast_if_small(needs), own)
     return (texts.select("a", "part", (F.col("a") != F.col("set_id")).alias("partner"), "set_id", "text")
             .repartition("a", "part").sortWithinPartitions("a", "part", "partner")
             .select("a", "set_id", "text").mapInPandas(compare, "a long, b long"))
@@ -299,21 +310,26 @@ def _remaining_pairs(split: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``."""
-    summary = stored(docs.select("doc_id", "text").mapInPandas(
-        _summaries, "doc_id long, n long, set_id long, slice int, frequency binary"), "shingle-summaries")
-    rows = summary.filter("slice < 0").select("doc_id", "n", "set_id")
+    summary = stored(docs.select("doc_id", _text_key(), "text").mapInPandas(
+        _summaries, "doc_id long, text_key long, n long, set_id long, slice int, frequency binary"), "shingle-summaries")
+    rows = summary.filter("slice < 0").select("doc_id", "text_key", "n", "set_id")
     slices = (summary.filter("slice >= 0").select("slice", "frequency").repartition("slice")
               .mapInPandas(_added, "slice int, frequency binary").collect())  # BUCKETS numbers in all
     frequency = np.zeros(BUCKETS, np.int64)
     for k, data in slices:
         frequency[k * SLICE:(k + 1) * SLICE] = np.frombuffer(data, np.int64)
 
-    sets = stored(rows.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "shingle-sets")
+    sets = stored(rows.filter("n > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.when(F.col("doc_id").isNull(), F.col("text_key"))).alias("text_key"))
+        .withColumn("text_key", F.when(F.col("doc_id").isNull(), F.col("text_key")).otherwise(0)), "shingle-sets")
     smaller = Window.partitionBy("signature").orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, -1)
     larger = Window.partitionBy("signature").orderBy("n", "set_id")
     before = F.last(F.when(F.col("small"), F.struct("set_id", "n", "left")), ignorenulls=True).over(smaller)
-    lists = stored(_postings(docs, frequency).withColumns({"before": before, "after": F.lead("set_id").over(larger)})
+    shared = docs.sparkSession.sparkContext.broadcast(frequency)  # BUCKETS numbers
+    frequent_from = FREQUENT * float(frequency.mean()) + FEW
+    lists = stored(_postings(docs, shared, frequent_from).withColumns({"before": before, "after": F.lead("set_id").over(larger)})
                    .filter("before is not null or small and after is not null").drop("after"), "signature-lists")
+    shared.destroy()
     links, split = None, lists
     for candidates in (
             lambda lists: _likeliest(_neighbour_pairs(lists)),
@@ -323,6 +339,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             _remaining_pairs):
         if links is not None:
             split = _split_lists(split, links)
+            if split.isEmpty():
+                break
         found = stored(_verified(stored(candidates(split).select("a", "b"), "pairs"), docs, sets), "links")
         links = found if links is None else links.union(found)
 

@@ -33,9 +33,10 @@ CANDIDATE = rf"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-
 #: Least entropy in bits of WINDOW characters, by the characters that a candidate uses.
 CLASS_THRESHOLDS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 3.5), (r"^.*$", 3.8))
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",       # UUID
-    r"^(?:[A-Za-z]+|[0-9]{1,4})(?:[/_=-]+(?:[A-Za-z]+|[0-9]{1,4}))+$",  # words and numbers in paths, slugs and dates
-    r"(?i)0123456789|abcdefghij",                                     # written-out alphabets
+    "{0} rlike r'^[0-9a-fA-F]{{8}}-(?:[0-9a-fA-F]{{4}}-){{3}}[0-9a-fA-F]{{12}}$'",  # UUID
+    # Words and numbers in paths, slugs and dates; a pattern that repeats a group would need stack for each part.
+    "({0} rlike '[/_=-]' and forall(split({0}, '[/_=-]+'), part -> part rlike '^(?:[A-Za-z]+|[0-9]{{1,4}})$'))",
+    "{0} rlike r'(?i)0123456789|abcdefghij'",  # written-out alphabets
 )
 
 PLACEHOLDER = r"(?i:example|changeme|placeholder|your[_-])"
@@ -69,14 +70,13 @@ def _hot_range(value: str) -> str:
     """SQL for (lo, hi), the hull of the windows of ``value`` over its threshold; hi is 0 if none is.
 
     The state holds each character's count in the window and the sum of count * log2(count);
-    the entropy is log2(WINDOW) - sum / WINDOW.
+    the entropy is log2(WINDOW) - sum / WINDOW.  Threshold and characters are looked up once.
     """
     least = "case " + " ".join(f"when {value} rlike r'{p}' then {t}D" for p, t in CLASS_THRESHOLDS) + " end"
-    place = f"(locate(substr({value}, %s, 1), '{ALPHABET}') - 1)"
-    enter, leave = place % "i", f"if(i > {WINDOW}, {place % f'i - {WINDOW}'}, -1)"
-    return f"""aggregate(
-      transform(sequence(1, length({value})), i -> struct(i as i, {enter} as enter, {leave} as leave)),
-      struct(array_repeat(0, {len(ALPHABET)}) as counts, 0D as total, length({value}) as lo, 0 as hi),
+    places = f"transform(split({value}, ''), c -> locate(c, '{ALPHABET}') - 1)"
+    return f"""transform(array(struct({places} as places, {least} as least)), v -> aggregate(
+      transform(v.places, (place, k) -> struct(k + 1 as i, place as enter, if(k >= {WINDOW}, v.places[k - {WINDOW}], -1) as leave)),
+      struct(array_repeat(0, {len(ALPHABET)}) as counts, 0D as total, size(v.places) as lo, 0 as hi),
       (a, s) -> transform(array(a.total + if(s.enter = s.leave, 0D,
             {_weight('(a.counts[s.enter] + 1)')} - {_weight('a.counts[s.enter]')}
             + if(s.leave < 0, 0D, {_weight('(a.counts[greatest(s.leave, 0)] - 1)')}
@@ -84,9 +84,9 @@ def _hot_range(value: str) -> str:
           total -> struct(
             transform(a.counts, (n, c) -> n + if(c = s.enter, 1, 0) - if(c = s.leave, 1, 0)) as counts,
             total as total,
-            if(s.i >= {WINDOW} and log2({WINDOW}) - total / {WINDOW} >= {least}, least(a.lo, s.i - {WINDOW}), a.lo) as lo,
-            if(s.i >= {WINDOW} and log2({WINDOW}) - total / {WINDOW} >= {least}, s.i, a.hi) as hi))[0],
-      a -> struct(a.lo as lo, a.hi as hi))"""
+            if(s.i >= {WINDOW} and log2({WINDOW}) - total / {WINDOW} >= v.least, least(a.lo, s.i - {WINDOW}), a.lo) as lo,
+            if(s.i >= {WINDOW} and log2({WINDOW}) - total / {WINDOW} >= v.least, s.i, a.hi) as hi))[0],
+      a -> struct(a.lo as lo, a.hi as hi)))[0]"""
 
 
 def _spans(text: str, pattern: str, kind: str, check: str = "true") -> Column:
@@ -107,7 +107,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                   f" transform({_matches('c.value', VALUE)}, v -> struct(c.start + v.start as start, v.value as value)), array(c))))")
     entropy = F.expr(
         f"transform(filter(transform(filter({candidates}, m -> not (" +
-        " or ".join(f"m.value rlike r'{p}'" for p in ALLOWED) +
+        " or ".join(test.format("m.value") for test in ALLOWED) +
         f")), m -> struct(m.start as start, m.value as value, {_hot_range('m.value')} as hot)),"
         f" m -> m.hot.hi > 0 and not substr(m.value, m.hot.lo + 1, m.hot.hi - m.hot.lo) rlike r'{PLACEHOLDER}'),"
         f" m -> struct(m.start + m.hot.lo as start, {KINDS.index('entropy')} as kind_rank, m.start + m.hot.hi as end))")

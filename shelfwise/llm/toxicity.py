@@ -34,7 +34,7 @@ from shelfwise.llm.tables import read_table, stored
 TRAINING_ROWS = 20_000
 VOTERS = 400
 FOLDS, HELD_OUT = 5, 0
-#: Bytes of a word's beginning that make a stem; the last is the whole word, up to 8 bytes.
+#: Bytes of a word's beginning that make a stem; shorter words count as a whole in the last one.
 STEMS = (4, 5, 6, 8)
 #: Least share of toxic documents among those with an entry.
 PRECISION = 0.85
@@ -46,12 +46,17 @@ LABEL_ACCURACY = 0.95
 #: Turns the number of a stem into that of the stem occurring at least twice in a text.
 REPEATED = np.uint64(0x5851F42D4C957F2D)
 
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(97, 123), *range(128, 256)]] = True
 
 
 def word_stems(text: str | None) -> np.ndarray:
-    """One row per word of the lower-cased text, one column per length in STEMS: the stem as a number."""
+    """One row per word of the lower-cased text: a number for each length in STEMS, and one for a longer word as a whole.
+
+    Scripts without spaces run many words together, so each pair of neighbouring characters
+    of three bytes or more has a row, too, with a number in the last column.
+    """
     data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass") + bytes(8), np.uint8)
     letter = np.concatenate(([False], _LETTER[data]))
     edges = np.flatnonzero(letter[1:] != letter[:-1])
@@ -61,7 +66,23 @@ def word_stems(text: str | None) -> np.ndarray:
         head |= np.where(k < lengths, data[starts + k], 0).astype(np.uint64) << np.uint64(8 * k)
     masks = np.array([(1 << 8 * n) - 1 for n in STEMS], np.uint64)
     tags = np.arange(len(STEMS), dtype=np.uint64) << np.uint64(62)  # stems differ from whole words
-    return np.where(lengths[:, None] >= np.array([*STEMS[:-1], 1]), (head[:, None] & masks) * np.uint64(0x9E3779B97F4A7C15) ^ tags, 0)
+    stems = np.where(lengths[:, None] >= np.array([*STEMS[:-1], 1]), (head[:, None] & masks) * _SPREAD ^ tags, 0)
+    whole, long_words = np.zeros(len(starts), np.uint64), np.flatnonzero(lengths > 8)
+    whole[long_words] = head[long_words]
+    for at in range(8, int(lengths.max(initial=0)), 8):
+        long_words = long_words[lengths[long_words] > at]
+        part = np.zeros(len(long_words), np.uint64)
+        for k in range(at, at + 8):
+            inside = k < lengths[long_words]
+            part[inside] |= data[starts[long_words[inside]] + k].astype(np.uint64) << np.uint64(8 * (k - at))
+        whole[long_words] = (whole[long_words] ^ whole[long_words] >> np.uint64(29)) * _SPREAD + part
+    rows = np.column_stack((stems, whole * _SPREAD))
+    pair = np.flatnonzero((data[:-8] >= 0xE0) & (data[3:-5] >= 0xE0))
+    pairs = np.zeros((len(pair), rows.shape[1]), np.uint64)
+    for k in range(6):
+        pairs[:, -1] |= data[pair + k].astype(np.uint64) << np.uint64(8 * k)
+    pairs[:, -1] *= _SPREAD
+    return np.concatenate((rows, pairs))
 
 
 def entries(stems: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Quality, toxicity and language on held-out documents that the tests invent."""
 
 import random
+import re
 
-from shelfwise.llm.language_id import predicted_languages
+from shelfwise.llm.language_id import phrases, predicted_languages, suffix_automaton
 from shelfwise.llm.text_quality import quality_scores
 from shelfwise.llm.toxicity import toxicity_scores, without_toxic
 
@@ -63,3 +64,45 @@ def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     assert len(odd) == odd_docs.count() and all(0 <= r.score <= 1 for r in odd)
     assert {r.lang_pred for r in odd if r.doc_id in (4, 5, 6)} == {"und"}
     assert predicted_languages(no_docs).count() == 0
+
+
+def test_a_language_with_hardly_any_text_is_no_cheap_answer(spark):
+    rng = random.Random(10)
+    letters = {"aa": "abcdefg", "bb": "efghijk"}
+    rows = [document(k, invented(rng, rng.randint(20, 60), letters[lang]), lang) for k, lang in enumerate(rng.choices(list(letters), k=120))]
+    rows += [document(1000 + k, "xyzw", "cc") for k in range(4)]
+    # This language has only documents that are longer than an excerpt.
+    rows += [document(2000 + k, invented(rng, 4000, "pqrstu"), "dd") for k in range(8)]
+    truth = {r[0]: r[2] for r in rows}
+    found = predicted_languages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r for r in found if r.lang_pred != truth[r.doc_id]] == []
+
+
+def test_toxic_words_are_read_to_their_ends_and_without_spaces(spark):
+    rng = random.Random(11)
+    for sign in ("abcdefghabcdefgh{}zorkel", "漢字仮名交{}文章続"):  # both are made up for the test
+        rows, marks = [], ("xy", "yx") if "zorkel" in sign else ("悪罵", "良好")
+        for k in range(400):
+            words = invented(rng, 40).split()
+            words.insert(rng.randrange(40), sign.format(marks[k % 2]))
+            rows.append(document(k, " ".join(words)))
+        labels = spark.createDataFrame([(k, 1, int(k % 2 == 0)) for k in range(400)], LABELS)
+        scored = toxicity_scores(spark.createDataFrame(rows, SCHEMA), labels).collect()
+        assert accuracy(scored, lambda r: r.predicted == int(r.doc_id % 2 == 0)) > 0.95
+
+
+def test_phrases_are_counted_like_longest_substrings():
+    rng = random.Random(12)
+    sample = " " + invented(rng, 30, "abc") + " "
+    moves = suffix_automaton(sample)
+    for word in invented(rng, 200, "abcd").split():
+        count, at, text = 0, 0, f" {word} "
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at:end + 1] in sample:
+                end += 1
+            count, at = count + 1, end
+        unknown = re.findall("d(?=.)", text)
+        assert count <= phrases(text, moves) <= count + len(unknown)
+        if not unknown:
+            assert phrases(text, moves) == count

@@ -64,6 +64,16 @@ def test_shared_passages_and_chains_of_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {component for _, _, component in expected}
 
 
+def test_rows_without_an_id_join_others(spark):
+    """Two documents are similar only to a third one, which has no id; two more without ids have only each other."""
+    rng = random.Random(8)
+    words, alone = invented(rng, 60).split(), invented(rng, 50)
+    changed = [[*words[:k], invented(rng, 1), *words[k + 1:]] for k in (3, 55)]
+    rows = [document(1, " ".join(changed[0])), document(None, " ".join(words)), document(2, " ".join(changed[1])),
+            document(None, alone), document(None, alone + " end"), document(None, alone)]
+    assert found_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)) == expected_groups(rows)
+
+
 def test_short_texts_link_with_their_extensions(spark):
     """Three shingles of four are just enough, whether they are rare in the corpus or frequent."""
     rng, rows = random.Random(3), []

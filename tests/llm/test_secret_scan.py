@@ -1,8 +1,11 @@
 """Secret spans against regular expressions in Python.  All credentials here are made up for the test."""
 
+import math
+import random
 import re
+from collections import Counter
 
-from shelfwise.llm.secret_scan import KINDS, redacted, secret_spans
+from shelfwise.llm.secret_scan import KINDS, WINDOW, redacted, secret_spans
 
 FORMS = {"assign": (re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII), 1, 6),
          "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20), "hex": (re.compile(r"[0-9a-f]+"), 0, 24)}
@@ -27,6 +30,36 @@ def test_known_forms_match_everywhere_and_random_strings_are_added(spark):
             assert not entropy  # on the allow-list
 
 
+def test_very_long_strings(spark):
+    rng = random.Random(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    slug, image = "ab-12-" * 20_000 + "ab", "".join(rng.choices(letters, k=1_000_000))  # made up for the test
+    docs = spark.createDataFrame([(1, f"see {slug} now"), (2, f"data {image} end")], "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.secret_spans if s.kind_rank == KINDS.index("entropy")] for r in secret_spans(docs).collect()}
+    assert found[1] == []
+    (start, _, end), = found[2]
+    assert start < 100 and end > 999_900
+
+
+def plain_entropy_span(text):
+    """First start and last end of the windows over the threshold, each counted anew."""
+    least = 3.0 if re.fullmatch("[0-9a-fA-F]+", text) else 3.5 if re.fullmatch("[a-z0-9]+|[A-Z0-9]+", text) else 3.8
+    hot = [k for k in range(len(text) - WINDOW + 1)
+           if -sum(n / WINDOW * math.log2(n / WINDOW) for n in Counter(text[k:k + WINDOW]).values()) >= least - 1e-9]
+    return (hot[0], hot[-1] + WINDOW) if hot else None
+
+
+def test_entropy_spans_equal_counting_every_window(spark):
+    rng = random.Random(6)
+    texts = ["9" + "".join(rng.choices(letters, k=rng.randint(20, 60))) + "z"  # made up for the test
+             for letters in ("ab01", "abcdefghijkmnpqrstuvwxyz23456789", "ABCDEFGHJKMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789") for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in secret_spans(docs).collect():
+        found = [(s.start, s.end) for s in row.secret_spans if s.kind_rank == KINDS.index("entropy")]
+        wanted = plain_entropy_span(row.text)
+        assert found == ([wanted] if wanted else []), row.text
+
+
 def test_redaction_removes_spans_and_nothing_else(spark):
     docs = spark.createDataFrame([(1, "a password=hunter22 b", "x"), (2, None, "x"), (3, "clean", None)],
                                  "doc_id long, text string, extra string")
