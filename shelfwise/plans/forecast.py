@@ -1,12 +1,12 @@
-"""7-day demand forecasting with Spark ML.
+"""7-day demand forecasting with distributed trees.
 
 Model rows (complete features and target) are split by distinct dates into
 train / validation / test (70/15/15).  Candidates — the naive baseline
 (7 × trailing 7-day mean), a random forest, gradient-boosted trees and a
 histogram-style boosted model — are compared on validation; the best is
-retrained on train ∪ validation, evaluated once on test and saved as a
-``PipelineModel`` with its feature list.  Training is distributed by Spark ML
-over all model rows; nothing is sampled down.
+retrained on train ∪ validation, evaluated once on test and saved as a table
+of trees with its feature list.  Training is distributed over all model rows
+(``operators.trees``); nothing is sampled down.
 
 Two set-ups share this code.  The default trains on the dense zero-filled
 series with the forward 7-day target, codes the store type as an ordinal,
@@ -21,17 +21,15 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.fingerprint import content_fingerprint
 from shelfwise.operators.metrics import regression_metrics
+from shelfwise.operators.trees import (Boosting, Forest, bin_edges, binned_blocks, boosted_trees, forest_trees, importances,
+                                       predicted)
 from shelfwise.plans.features import (FEATURE_SQL_PREFIX, FEATURES, TARGET, load_model_rows,
                                       load_observed_model_rows)
 from shelfwise.plans.optimize import (PLAN_COLUMNS, latest_model_row, reorder_plan_from)
@@ -48,12 +46,9 @@ METRIC_COLUMNS = ["mae", "rmse", "r2", "wape"]
 @dataclass
 class ForecastConfig:
     """Candidate models and their settings (the defaults are the documented model settings)."""
-    random_forest: dict = field(default_factory=lambda: dict(numTrees=200, maxDepth=15, minInstancesPerNode=2))
-    gradient_boosting: dict = field(default_factory=lambda: dict(maxIter=300, stepSize=0.05, maxDepth=5,
-                                                                 subsamplingRate=0.8))
-    hist_gradient_boosting: dict = field(default_factory=lambda: dict(maxIter=300, stepSize=0.08, maxDepth=5,
-                                                                      maxBins=255))
-    seed: int = 42
+    random_forest: Forest = Forest(trees=200, depth=15, least_rows=2)
+    gradient_boosting: Boosting = Boosting(trees=300, rate=0.05, depth=5, share=0.8)
+    hist_gradient_boosting: Boosting = Boosting(trees=300, rate=0.08, leaves=31, l2=1.0, least_rows=20)
     # "dense": zero-filled daily series with the forward target;
     # "observed": sale days only with the legacy target.
     rows: str = "dense"
@@ -65,9 +60,8 @@ class ForecastConfig:
     @classmethod
     def observed_days(cls) -> "ForecastConfig":
         """Settings of the earlier forecasting job (observed sale days, legacy target)."""
-        return cls(random_forest=dict(numTrees=200, maxDepth=15, minInstancesPerNode=2),
-                   gradient_boosting=dict(maxIter=200, stepSize=0.05, maxDepth=5, minInstancesPerNode=2),
-                   hist_gradient_boosting=dict(maxIter=300, stepSize=0.05, maxDepth=5, maxBins=255),
+        return cls(gradient_boosting=Boosting(trees=200, rate=0.05, depth=5, least_rows=2),
+                   hist_gradient_boosting=Boosting(trees=300, rate=0.05, leaves=31, least_rows=20),
                    rows="observed", encoding="one_hot", baseline_can_win=False, clip=False)
 
     def model_rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +73,8 @@ class ForecastConfig:
         """Short digest of the settings, naming the folder of models trained with them."""
         return hashlib.sha1(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:8]
 
-    def estimators(self) -> dict:
-        common = dict(featuresCol="features", labelCol=TARGET, predictionCol="prediction", seed=self.seed)
-        return {
-            # Engine settings, not model settings: a larger node-statistics
-            # budget lets each pass over the rows grow more tree nodes at
-            # once (deep forests need far fewer passes), and cached node ids
-            # avoid shipping the growing trees to every task on each pass.
-            "random_forest": RandomForestRegressor(**common, maxMemoryInMB=1024, cacheNodeIds=True,
-                                                   **self.random_forest),
-            "gradient_boosting": GBTRegressor(**common, checkpointInterval=10, **self.gradient_boosting),
-            "hist_gradient_boosting": GBTRegressor(**common, checkpointInterval=10, **self.hist_gradient_boosting),
-        }
+    def candidates(self) -> dict[str, Forest | Boosting]:
+        return {name: getattr(self, name) for name in ("random_forest", "gradient_boosting", "hist_gradient_boosting")}
 
 
 # ------------------------------------------------------------------ split
@@ -133,39 +117,52 @@ def baseline_prediction(df: DataFrame, clip: bool = True) -> DataFrame:
     return df.withColumn("prediction", F.greatest(naive, F.lit(0.0)) if clip else naive)
 
 
-def feature_pipeline(estimator, encoding: str = "ordinal") -> Pipeline:
-    """Store type as alphabetical code or one-hot columns (unseen types get their own slot) + feature vector."""
-    indexer = StringIndexer(inputCol="store_type", outputCol="store_type_code", stringOrderType="alphabetAsc",
-                            handleInvalid="keep")
-    if encoding == "one_hot":
-        onehot = OneHotEncoder(inputCols=["store_type_code"], outputCols=["store_type" + ONE_HOT_SUFFIX],
-                               dropLast=False, handleInvalid="keep")
-        assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["store_type" + ONE_HOT_SUFFIX],
-                                    outputCol="features", handleInvalid="keep")
-        return Pipeline(stages=[indexer, onehot, assembler, estimator])
-    assembler = VectorAssembler(inputCols=["store_type_code"] + NUMERIC_FEATURES, outputCol="features",
-                                handleInvalid="keep")
-    return Pipeline(stages=[indexer, assembler, estimator])
-
-
-ONE_HOT_SUFFIX = "_onehot"
-
-
 FEATURE_ORDER = ["store_type"] + NUMERIC_FEATURES
 
 
-def feature_names(model: PipelineModel, rows: DataFrame, encoding: str = "ordinal") -> list[str]:
-    """Name of each slot of the model's feature vector, in vector order.
-
-    One-hot slots are named ``store_type_<level>`` from the vector's column
-    metadata (the schema of the transformed rows; nothing is computed).
-    """
-    if encoding != "one_hot":
-        return FEATURE_ORDER
-    attrs = model.transform(rows).schema["features"].metadata["ml_attr"]["attrs"]
-    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
-    prefix = "store_type" + ONE_HOT_SUFFIX + "_"
-    return [("store_type_" + n[len(prefix):]) if n.startswith(prefix) else n for _, n in slots]
+@dataclass
+class Forecaster:
+    """A fitted model: how rows become numbers, and trees by candidate name (None for the baseline)."""
+    levels: list[str]
+    encoding: str
+    base: float | None = None
+    trees: DataFrame | None = None
+
+    def features(self) -> dict[str, Column]:
+        """Columns of the model by name: the store type as alphabetical code or one column per level, then the numbers.
+
+        Store types that training did not see get a code, or a column, of their own.
+        """
+        level = F.array_position(F.array(*(F.lit(x) for x in self.levels)), F.col("store_type")) if self.levels else F.lit(0)
+        code = F.when(level > 0, level - 1).otherwise(len(self.levels)).cast("double")
+        if self.encoding == "one_hot":
+            coded = {f"store_type_{name}": (code == k).cast("double") for k, name in enumerate([*self.levels, "__unknown"])}
+        else:
+            coded = {"store_type": code}
+        return coded | {name: F.col(name).cast("double") for name in NUMERIC_FEATURES}
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", predicted(list(self.features().values()), self.trees, self.base))
+
+
+def fit_forecasters(rows: DataFrame, candidates: dict[str, Forest | Boosting], encoding: str, folder: str) -> dict[str, Forecaster]:
+    """Fit the candidates on ``rows``, all at the same time, and save their trees in ``folder``."""
+    levels = sorted(r.store_type for r in rows.select("store_type").distinct().collect())
+    shape = Forecaster(levels, encoding)
+    names = list(shape.features())
+    numbers = rows.select(*KEYS, F.col(TARGET), *(c.alias(name) for name, c in shape.features().items()))
+    edges = bin_edges(numbers, names)
+    blocks = binned_blocks(numbers, names, TARGET, edges, KEYS)
+    mean = rows.agg(F.avg(TARGET)).first()[0]
+    grown = None
+    for name, settings in candidates.items():
+        trees = forest_trees(blocks, edges, settings) if isinstance(settings, Forest) else boosted_trees(blocks, edges, mean, settings)
+        trees = trees.withColumn("model_name", F.lit(name))
+        grown = trees if grown is None else grown.union(trees)
+    grown.write.mode("overwrite").parquet(folder)
+    saved = rows.sparkSession.read.schema(grown.schema).parquet(folder)
+    return {name: Forecaster(levels, encoding, None if isinstance(settings, Forest) else mean, saved.where(F.col("model_name") == name))
+            for name, settings in candidates.items()}
 
 
 def _prepared(rows: DataFrame) -> DataFrame:
@@ -189,20 +186,15 @@ def _paths(spark, data_dir, model_rows: DataFrame, config: ForecastConfig):
     """
     base = workspace(spark, data_dir, "forecast", f"{content_fingerprint(model_rows)}-{config.tag()}",
                      durable=True)
-    return {k: f"{base}/{k}" for k in ("model", "meta", "comparison", "final_test", "importance",
+    return {k: f"{base}/{k}" for k in ("candidates", "model", "meta", "comparison", "final_test", "importance",
                                        "test_predictions")}
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """The rows dealt out by their keys, so that trees train on the same partitions whatever the input's files."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *KEYS)
-
-
 def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig | None = None,
                      force: bool = False) -> DataFrame:
     """Train candidates, compare on validation, retrain the winner, save it and its outputs.
 
-    Writes below the work folder: the winning ``PipelineModel`` (unless the
+    Writes below the work folder: the trees of the winner (unless the
     baseline wins), a metadata row (winner, feature list, split dates), the
     comparison table, the final test metrics, feature importances and the
     test predictions.  Returns the comparison table.
@@ -219,16 +211,16 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
         return spark.read.parquet(paths["comparison"])
     rows = _prepared(model_rows)
     train_end, val_end = split_dates(rows)
-    parts = _spread(with_part(rows, train_end, val_end)).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = with_part(rows, train_end, val_end)
     train, val, test = (parts.where(F.col("part") == p) for p in ("train", "validation", "test"))
     has_train = train.limit(1).count() > 0
 
     results = [regression_metrics(baseline_prediction(val, config.clip), TARGET, "prediction")
                .select(F.lit(BASELINE).alias("model_name"), *METRIC_COLUMNS)]
-    for name, est in config.estimators().items():
+    fitted = fit_forecasters(train, config.candidates(), config.encoding, paths["candidates"]) if has_train else {}
+    for name in config.candidates():
         if has_train:
-            model = feature_pipeline(est, config.encoding).fit(train)
-            scored = _clip(model.transform(val), config.clip)
+            scored = _clip(fitted[name].predict(val), config.clip)
             results.append(regression_metrics(scored, TARGET, "prediction")
                            .select(F.lit(name).alias("model_name"), *METRIC_COLUMNS))
         else:
@@ -248,16 +240,15 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
     winner = eligible.orderBy("rank").first().model_name if has_train else BASELINE
 
     fit_rows = parts.where(F.col("part").isin("train", "validation"))
-    names = FEATURE_ORDER
+    names, shape = FEATURE_ORDER, {}
     if winner == BASELINE:
         test_scored = baseline_prediction(test, config.clip)
         importance = spark.createDataFrame([], "feature string, importance double, rank int")
     else:
-        model = feature_pipeline(config.estimators()[winner], config.encoding).fit(fit_rows)
-        model.write().overwrite().save(paths["model"])
-        test_scored = _clip(model.transform(test), config.clip)
-        names = feature_names(model, test, config.encoding)
-        weights = model.stages[-1].featureImportances.toArray().tolist()
+        model = fit_forecasters(fit_rows, {winner: config.candidates()[winner]}, config.encoding, paths["model"])[winner]
+        test_scored = _clip(model.predict(test), config.clip)
+        names, shape = list(model.features()), {"levels": model.levels, "encoding": model.encoding, "base": model.base}
+        weights = importances(model.trees)
         importance = spark.createDataFrame([(f, float(w)) for f, w in zip(names, weights)],
                                            "feature string, importance double")
         importance = importance.withColumn("rank", F.row_number().over(
@@ -270,11 +261,10 @@ def train_and_select(spark: SparkSession, data_dir: str, config: ForecastConfig
     final = regression_metrics(preds, "actual", "predicted").select(
         F.lit(winner).alias("model_name"), "rows", *METRIC_COLUMNS)
     final.write.mode("overwrite").parquet(paths["final_test"])
-    meta = {"winner": winner, "features": names, "target": TARGET, "rows": config.rows,
+    meta = {"winner": winner, "features": names, "target": TARGET, "rows": config.rows, "shape": shape,
             "train_end": str(train_end) if train_end else None,
             "validation_end": str(val_end) if val_end else None}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(paths["meta"])
-    parts.unpersist()
     return comparison
 
 
@@ -301,10 +291,10 @@ def _json_exists(spark: SparkSession, path: str) -> bool:
 
 
 def load_forecaster(spark: SparkSession, data_dir: str, config: ForecastConfig | None = None):
-    """(winner name, PipelineModel or None for the baseline) of the saved training run."""
+    """(winner name, Forecaster or None for the baseline) of the saved training run."""
     paths = _ensure_trained(spark, data_dir, config)
     meta = json.loads(spark.read.json(paths["meta"]).first().meta)
-    model = None if meta["winner"] == BASELINE else PipelineModel.load(paths["model"])
+    model = None if meta["winner"] == BASELINE else Forecaster(**meta["shape"], trees=spark.read.parquet(paths["model"]))
     return meta["winner"], model
 
 
@@ -313,7 +303,7 @@ def learned_forecast(spark: SparkSession, data_dir: str, model_rows: DataFrame,
     """Forecast from the saved model for each pair's latest model row, clipped at 0."""
     winner, model = load_forecaster(spark, data_dir, config)
     latest = _prepared(latest_model_row(model_rows))
-    scored = baseline_prediction(latest) if model is None else model.transform(latest)
+    scored = baseline_prediction(latest) if model is None else model.predict(latest)
     return scored.withColumn("forecast_demand_7d", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.trees import Boosting, Forest
 from shelfwise.plans import batch, forecast, optimize
 from shelfwise.plans.features import TARGET, load_model_rows
 from tests.conftest import assert_matches_sql
@@ -12,9 +13,9 @@ from tests.conftest import assert_matches_sql
 # Few small trees: these tests check what the training run writes and how the
 # outputs relate, not model quality, so they keep the run short.
 LIGHT = forecast.ForecastConfig(
-    random_forest=dict(numTrees=4, maxDepth=4, minInstancesPerNode=2),
-    gradient_boosting=dict(maxIter=4, stepSize=0.1, maxDepth=3, subsamplingRate=0.8),
-    hist_gradient_boosting=dict(maxIter=4, stepSize=0.1, maxDepth=3, maxBins=255))
+    random_forest=Forest(trees=4, depth=4),
+    gradient_boosting=Boosting(trees=4, rate=0.1, depth=3, share=0.8),
+    hist_gradient_boosting=Boosting(trees=4, rate=0.1, leaves=8, l2=1.0))
 
 
 @pytest.mark.parametrize("query,sql", [(forecast.time_split_report, forecast.SQL_TIME_SPLIT_REPORT),
@@ -141,9 +142,9 @@ def test_batch_resumes_and_skips_done_stages(spark, tiny_dir):
 
 
 LIGHT_OBSERVED = forecast.ForecastConfig(
-    random_forest=dict(numTrees=4, maxDepth=4, minInstancesPerNode=2),
-    gradient_boosting=dict(maxIter=4, stepSize=0.1, maxDepth=3, minInstancesPerNode=2),
-    hist_gradient_boosting=dict(maxIter=4, stepSize=0.1, maxDepth=3, maxBins=255),
+    random_forest=Forest(trees=4, depth=4),
+    gradient_boosting=Boosting(trees=4, rate=0.1, depth=3, least_rows=2),
+    hist_gradient_boosting=Boosting(trees=4, rate=0.1, leaves=8),
     rows="observed", encoding="one_hot", baseline_can_win=False, clip=False)
 
 
