@@ -208,8 +208,44 @@ def core_validation_summary_from(star: StarSchema) -> DataFrame:
     return out
 
 
+def fact_quality_from(star: StarSchema) -> DataFrame:
+    """Rows of each fact with missing references, negative or missing amounts, and stated values that are not quantity × price.
+
+    One aggregate per fact; an amount that is NULL is neither negative nor a mismatch.
+    """
+    def null(*columns):
+        return {f"null_{c}": F.col(c).isNull() for c in columns}
+
+    def negative(**columns):
+        return {f"negative_{name}": F.col(c) < 0 for name, c in columns.items()}
+
+    references = {"null_store_key": F.col("store_id").isNull(), "null_product_key": F.col("product_no").isNull(),
+                  "null_supplier_key": F.col("supplier_id").isNull()}
+    def mismatch(value, price):
+        return F.abs(F.col(value) - F.col("qty_on_hand") * F.col(price)) > F.lit("0.01").cast("decimal(3,2)")
+
+    sales = {"total_rows": F.lit(True), **null("date_key"), **references,
+             **negative(qty="qty_sold", sales_amount="sales_amount", cogs="cogs"), **null("sales_amount", "cogs")}
+    stock = {"total_rows": F.lit(True), **null("start_date_key", "end_date_key"), **references,
+             **negative(qty_on_hand="qty_on_hand", selling_value="stocks_selling_amount", cost_value="cost_of_stocks",
+                        selling_price="stock_unit_selling_price", cost_price="stock_unit_cost_price"),
+             "selling_value_mismatches": mismatch("stocks_selling_amount", "stock_unit_selling_price"),
+             "cost_value_mismatches": mismatch("cost_of_stocks", "stock_unit_cost_price")}
+    out = None
+    for name, fact, measures in (("fact_sales", star.fact_sales, sales), ("fact_inventory", star.fact_inventory, stock)):
+        counts = fact.agg(*(F.count_if(F.coalesce(c, F.lit(False))).alias(m) for m, c in measures.items()))
+        rows = counts.unpivot([], list(measures), "measure", "value").select(F.lit(name).alias("fact_table"), "measure", "value")
+        out = rows if out is None else out.union(rows)
+    return out
+
+
 # -------------------------------------------------------------- queries
 
+def fact_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing references, negative and missing amounts, and value mismatches of both facts."""
+    return fact_quality_from(StarSchema.from_dir(spark, data_dir))
+
+
 def _star(spark, data_dir) -> StarSchema:
     return StarSchema.from_dir(spark, data_dir)
 
@@ -353,3 +389,21 @@ SELECT CAST(s AS BIGINT) AS start_not_in_calendar, CAST(e AS BIGINT) AS end_not_
        CAST(b AS BIGINT) AS end_before_start, CAST(m AS BIGINT) AS open_flag_mismatch,
        CAST(so AS BIGINT) AS staging_open, CAST(fo AS BIGINT) AS fact_open, CAST(so - fo AS BIGINT) AS open_difference
 FROM a, st"""
+
+_FACT_MEASURES = {
+    "sales_fact": {"total_rows": "true", "null_date_key": "date_key IS NULL", "null_store_key": "store_id IS NULL",
+                   "null_product_key": "product_no IS NULL", "null_supplier_key": "supplier_id IS NULL", "negative_qty": "qty_sold < 0",
+                   "negative_sales_amount": "sales_amount < 0", "negative_cogs": "cogs < 0", "null_sales_amount": "sales_amount IS NULL",
+                   "null_cogs": "cogs IS NULL"},
+    "inventory_fact": {"total_rows": "true", "null_start_date_key": "start_date_key IS NULL", "null_end_date_key": "end_date_key IS NULL",
+                       "null_store_key": "store_id IS NULL", "null_product_key": "product_no IS NULL",
+                       "null_supplier_key": "supplier_id IS NULL", "negative_qty_on_hand": "qty_on_hand < 0",
+                       "negative_selling_value": "stocks_selling_amount < 0", "negative_cost_value": "cost_of_stocks < 0",
+                       "negative_selling_price": "stock_unit_selling_price < 0", "negative_cost_price": "stock_unit_cost_price < 0",
+                       "selling_value_mismatches": "abs(stocks_selling_amount - qty_on_hand * stock_unit_selling_price) > 0.01",
+                       "cost_value_mismatches": "abs(cost_of_stocks - qty_on_hand * stock_unit_cost_price) > 0.01"},
+}
+
+SQL_FACT_QUALITY_REPORT = f"WITH {CTE_STAR}\n" + "\nUNION ALL ".join(
+    f"SELECT '{'fact_' + fact.removesuffix('_fact')}' AS fact_table, '{name}' AS measure, count(*) FILTER (WHERE {test}) AS value FROM {fact}"
+    for fact, measures in _FACT_MEASURES.items() for name, test in measures.items())

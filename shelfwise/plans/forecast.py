@@ -30,10 +30,10 @@ from shelfwise.operators.fingerprint import content_fingerprint
 from shelfwise.operators.metrics import regression_metrics
 from shelfwise.operators.trees import (Boosting, Forest, bin_edges, binned_blocks, boosted_trees, forest_trees, importances,
                                        predicted)
-from shelfwise.plans.features import (FEATURE_SQL_PREFIX, FEATURES, TARGET, load_model_rows,
-                                      load_observed_model_rows)
+from shelfwise.plans.features import (DENSE_MEASURES, FEATURE_SQL_PREFIX, FEATURES, TARGET, dense_daily_demand_from,
+                                      feature_table_from, load_model_rows, load_observed_model_rows)
 from shelfwise.plans.optimize import (PLAN_COLUMNS, latest_model_row, reorder_plan_from)
-from shelfwise.plans.views import views_for
+from shelfwise.plans.views import Views, latest_sales_date, views_for
 from shelfwise.session import parquet_exists, workspace
 
 BASELINE = "baseline_7x_rolling_mean_7"
@@ -378,6 +378,34 @@ def forecast_accuracy_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_accuracy_by_store_from(test_predictions(spark, data_dir))
 
 
+def next_week_features(v: Views, as_of) -> DataFrame:
+    """Features of every Store×Product on the day ``as_of``, whose series go on with days without sales until then.
+
+    Pairs with fewer than 30 days before ``as_of`` have no complete features and are left out.
+    """
+    daily, keys = v.demand_daily_net, ["store_id", "product_no"]
+    last_day = daily.select(*keys).distinct().select(
+        *keys, F.lit(as_of).cast("date").alias("sales_date"), *(F.lit(0).cast(daily.schema[m].dataType).alias(m) for m in DENSE_MEASURES))
+    longer = daily.select(*last_day.columns).unionByName(last_day)
+    return feature_table_from(dense_daily_demand_from(longer, v.star.dim_store)).where(
+        (F.col("sales_date") == F.lit(as_of).cast("date")) & F.col("lag_30").isNotNull())
+
+
+def next_week_forecast_from(v: Views, winner: str, model: Forecaster | None) -> DataFrame:
+    rows = _prepared(next_week_features(v, latest_sales_date(v.star.fact_sales)))
+    naive = baseline_prediction(rows).withColumnRenamed("prediction", "naive_forecast_7d")
+    scored = naive.withColumn("prediction", F.col("naive_forecast_7d")) if model is None else model.predict(naive)
+    return _clip(scored).select("store_id", "product_no", F.col("sales_date").alias("as_of_date"), "naive_forecast_7d",
+                                F.col("prediction").alias("forecast_demand_7d"))
+
+
+def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of the seven days after the latest sale for every Store×Product, from the saved model; written and read back."""
+    path = workspace(spark, data_dir, "forecast", "next_week")
+    next_week_forecast_from(views_for(spark, data_dir), *load_forecaster(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 OPTIMIZATION_COLUMNS = [c for c in PLAN_COLUMNS if c != "inventory_gap"]
 
 

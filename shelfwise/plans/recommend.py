@@ -101,32 +101,36 @@ def top_excess_from(plan: DataFrame, k: int = 100) -> DataFrame:
     return _ranked_top(rows, order, k, ["store_id", "product_no", "inventory_value", "days_of_inventory"])
 
 
-def executive_recommendations_from(plan: DataFrame) -> DataFrame:
-    """Up to four headline recommendations, each only when its count or value is positive."""
+def headline_recommendations(plan: DataFrame) -> DataFrame:
+    """The four headline recommendations with the count or value behind each, whatever it is."""
     a = plan.agg(F.count_if(F.col("inventory_risk") == "CRITICAL").alias("crit"),
                  F.count_if(F.col("inventory_risk") == "HIGH RISK").alias("high"),
                  F.count_if(F.col("inventory_risk") == "EXCESS STOCK").alias("excess"),
                  F.coalesce(F.sum("inventory_value_at_risk"), F.lit(0)).alias("var"))
     def n(c):
         return F.format_number(F.col(c), 0)
-    def item(seq, on, priority, recommendation, reason):
-        return F.struct(F.lit(seq).alias("seq"), on.alias("on"), F.lit(priority).alias("priority"),
+    def item(seq, value, priority, recommendation, reason):
+        return F.struct(F.lit(seq).alias("seq"), F.col(value).cast("decimal(28,2)").alias("value"), F.lit(priority).alias("priority"),
                         F.lit(recommendation).alias("recommendation"), reason.alias("business_reason"))
 
     items = F.array(
-        item(1, F.col("crit") > 0, "P1 - URGENT", "Immediately replenish critical inventory items.",
+        item(1, "crit", "P1 - URGENT", "Immediately replenish critical inventory items.",
              F.concat(n("crit"), F.lit(" inventory records are currently at critical stock levels."))),
-        item(2, F.col("high") > 0, "P2 - HIGH", "Prioritise purchase orders for high-risk inventory.",
+        item(2, "high", "P2 - HIGH", "Prioritise purchase orders for high-risk inventory.",
              F.concat(n("high"), F.lit(" inventory records are below the recommended reorder threshold."))),
-        item(3, F.col("excess") > 0, "P2 - HIGH",
+        item(3, "excess", "P2 - HIGH",
              "Review excess inventory for redistribution, promotions or purchasing reductions.",
              F.concat(n("excess"),
                       F.lit(" inventory records have more than 90 days of estimated inventory coverage."))),
-        item(4, F.col("var") > 0, "P1 - URGENT", "Prioritise high-value inventory at risk.",
+        item(4, "var", "P1 - URGENT", "Prioritise high-value inventory at risk.",
              F.concat(F.lit("Total inventory value exposed to stockout risk is "),
                       F.format_number(F.col("var"), 2), F.lit("."))))
-    rows = a.select(F.explode(items).alias("r")).select("r.*")
-    kept = rows.where("on")
+    return a.select(F.explode(items).alias("r")).select("r.*")
+
+
+def executive_recommendations_from(plan: DataFrame) -> DataFrame:
+    """Up to four headline recommendations, each only when its count or value is positive."""
+    kept = headline_recommendations(plan).where("value > 0")
     return kept.select(F.row_number().over(Window.orderBy("seq")).cast("int").alias("seq"),
                        "priority", "recommendation", "business_reason")
 
