@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.plans.forecast import write_learned_plan
 from shelfwise.plans.optimize import AT_RISK_TIERS, PLAN_PREFIX, load_baseline_plan
 from shelfwise.plans.views import CTE_ABC, views_for
 from shelfwise.session import workspace
@@ -193,8 +194,29 @@ def publish_recommendations(spark: SparkSession, data_dir: str, plan: DataFrame
     return out
 
 
+def published_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, columns and summed value at risk of the seven tables below ``base``, where a table has one."""
+    values = {"top_stockout_priorities": F.sum("inventory_value_at_risk"), **{
+        f"{name}_risk_analysis": F.sum("value_at_risk") for name in ("store", "product", "category")},
+        "executive_kpis": F.max(F.when(F.col("metric") == "Inventory Value At Risk", F.col("value")))}
+    out = None
+    for name in ("top_stockout_priorities", "top_excess_stock", "store_risk_analysis", "product_risk_analysis",
+                 "category_risk_analysis", "executive_recommendations", "executive_kpis"):
+        table = spark.read.parquet(f"{base}/{name}")
+        one = table.agg(F.count(F.lit(1)).alias("row_count"), values.get(name, F.lit(None)).cast("decimal(28,2)").alias("value_at_risk"))
+        one = one.select(F.lit(name).alias("table_name"), "row_count", F.lit(",".join(table.columns)).alias("column_names"), "value_at_risk")
+        out = one if out is None else out.union(one)
+    return out
+
+
 # -------------------------------------------------------------- queries
 
+def learned_recommendations_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven recommendation tables over the plan of the saved model; returns what was written."""
+    publish_recommendations(spark, data_dir, write_learned_plan(spark, data_dir), "learned").collect()
+    return published_report(spark, workspace(spark, data_dir, "recommendations", "learned"))
+
+
 def _plan_and_abc(spark, data_dir):
     return load_baseline_plan(spark, data_dir), views_for(spark, data_dir).abc_classification
 

@@ -7,8 +7,8 @@ generated code with no Python per row:
   (same name, later time) is ignored;
 * line 1 of a file is its header; columns are mapped by header name (case
   and surrounding blanks ignored), so either sales layout parses;
-* fields are split on commas outside double quotes, quotes removed and
-  doubled quotes unescaped;
+* fields are taken one by one, so that commas inside double quotes don't
+  end them; quotes are removed and doubled quotes unescaped;
 * a bad line goes to quarantine with the first failing reason among
   ``empty``, ``field_count``, ``bad_date``, ``bad_number``.
 
@@ -73,12 +73,17 @@ SALES_OUTPUT = ["feed_file", "line_no", "transaction_date", "store", "product_no
 STOCK_OUTPUT = ["feed_file", "line_no", "start_date", "end_date", "stock_status", "store", "store_type",
                 "product_no", "supplier", "qty_on_hand", "stocks_selling_amount", "cost_of_stocks",
                 "stock_unit_selling_price", "stock_unit_cost_price"]
+# Everything that the headers name, as it is staged.
+SALES_STAGED = ["feed_file", "line_no", *SALES_COLUMNS]
+STOCK_STAGED = ["feed_file", "line_no", *STOCK_COLUMNS]
 QUARANTINE_OUTPUT = ["feed_file", "line_no", "received_at", "reason", "line"]
 
 REASONS = ["empty", "field_count", "bad_date", "bad_number"]
 
-# Comma outside double quotes: followed by an even number of quotes up to the end.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it.  The repeats never give back what they took, so
+# a line needs no more stack or time the more quotes it has.  A quote that is not
+# closed holds the rest of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _THOUSANDS = r"^[-+]?\d{1,3}(,\d{3})+(\.\d+)?$"
 
 
@@ -90,7 +95,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    parts = F.split(line, _FIELD_SPLIT, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     return F.transform(parts, lambda f: F.regexp_replace(
         F.regexp_replace(f, r'^\s*"(.*)"\s*$', "$1"), '""', '"'))
 

@@ -18,10 +18,15 @@ a stopped stream resumes where it left off.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.plans.core_checks import orphan_checks_from
+from shelfwise.plans.star import INVENTORY_FACT_COLUMNS, PRODUCT_ATTRIBUTES, SALES_FACT_COLUMNS, StarSchema, write_star_schema
 from shelfwise.session import parquet_exists, workspace
 from shelfwise.sources import landing
 from shelfwise.sources.tables import FEED_LINES_SCHEMA
@@ -34,6 +39,9 @@ KINDS = {
 }
 
 
+STAGED = {"sales": landing.SALES_STAGED, "stock": landing.STOCK_STAGED}
+
+
 def _files_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """``feed_file, accepted_at, header`` of the files that earlier batches have seen."""
     path = f"{root}/files"
@@ -60,7 +68,7 @@ def quarantined_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def _ingest_batch(spark: SparkSession, root: str, kind: str):
-    parse, output = KINDS[kind]
+    parse, _ = KINDS[kind]
     prefix = landing.SALES_PREFIX if kind == "sales" else landing.STOCK_PREFIX
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -82,7 +90,7 @@ def _ingest_batch(spark: SparkSession, root: str, kind: str):
         ready = (lines.unionByName(waiting_lines(spark, root, batch_id)).join(headed, "feed_file", "left_semi")
                  .unionByName(known))
         parsed = parse(ready).persist(StorageLevel.MEMORY_AND_DISK)
-        landing.good_rows(parsed, output).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
+        landing.good_rows(parsed, STAGED[kind]).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
         landing.quarantine_rows(parsed).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
         lines.join(headed, "feed_file", "left_anti").write.mode("overwrite").parquet(f"{root}/waiting/batch_id={batch_id}")
         files.write.mode("overwrite").parquet(f"{root}/files/batch_id={batch_id}")
@@ -173,8 +181,78 @@ def latest_daily_store_sales(spark: SparkSession, root: str) -> DataFrame:
                          F.coalesce(F.col("u.revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
 
 
+# ------------------------------------------------------------ stock alerts
+
+def run_stock_positions(spark: SparkSession, staged_rows: str, root: str) -> None:
+    """Newest stock figure of every Store×Product over the staged stock rows as they arrive.
+
+    The state of a position is its newest interval so far: the latest start, then the latest
+    end, then the largest quantity.  An older interval that comes late doesn't change it, and
+    a position that changes is appended to ``updates/`` by batch id.  The state has one row
+    per position.
+    """
+    rows = spark.readStream.schema(spark.read.parquet(staged_rows).schema).parquet(staged_rows)
+    newest = (rows.where("store is not null and product_no is not null").groupBy("store", "product_no")
+              .agg(F.max(F.struct("start_date", "end_date", "qty_on_hand")).alias("newest")))
+    query = (newest.writeStream.outputMode("update").foreachBatch(_upsert_batch(root))
+             .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    exc = query.exception()
+    if exc is not None:
+        raise RuntimeError(f"stock position stream failed: {exc}")
+
+
+def current_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Positions whose newest stock figure is zero or below; a newer interval with stock withdraws an alert."""
+    latest = spark.read.parquet(f"{root}/updates").groupBy("store", "product_no").agg(F.max("newest").alias("newest"))
+    return latest.select("store", "product_no", "newest.*").where("qty_on_hand <= 0")
+
+
+# ------------------------------------------------------------ star schema
+
+# Columns in which a complete row of each table has a value.
+STAR_COLUMNS = {
+    "dim_date": ["date_key", "full_date", "year", "quarter", "month_number", "month_name", "month_short", "week_of_year",
+                 "day_of_month", "day_of_week", "day_name", "is_weekend"],
+    "dim_store": ["store_key", "store_id", "store_type", "first_seen_date", "last_seen_date"],
+    "dim_supplier": ["supplier_key", "supplier_id", "supplier_name"],
+    "dim_product": ["product_key", "product_no", *PRODUCT_ATTRIBUTES, "main_supplier", "first_seen_date", "last_seen_date"],
+    "fact_sales": SALES_FACT_COLUMNS,
+    "fact_inventory": INVENTORY_FACT_COLUMNS,
+}
+
+
+def load_landed_star(sales: DataFrame, stock: DataFrame, folder: str) -> DataFrame:
+    """Write the star schema of staged rows below ``folder``, audit its references, and count rows and complete rows."""
+    spark = sales.sparkSession
+    write_star_schema(StarSchema(sales, stock), folder)
+    loaded = StarSchema.load(spark, folder, sales, stock)
+    orphan_checks_from(loaded).write.mode("overwrite").parquet(f"{folder}/_orphan_audit")
+    out = None
+    for name, table in loaded.tables().items():
+        complete = reduce(and_, (F.col(c).isNotNull() for c in STAR_COLUMNS[name]))
+        one = table.agg(F.count("*").alias("row_count"), F.count_if(complete).alias("complete_rows")).select(
+            F.lit(name).alias("table_name"), "row_count", "complete_rows")
+        out = one if out is None else out.union(one)
+    return out
+
+
 # -------------------------------------------------------------- queries
 
+def stockout_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions that have run out of stock, by the newest interval in the landed stock files."""
+    staged_root = ingest_feed(spark, data_dir, "stock")
+    root = workspace(spark, data_dir, "streams", "stock_positions", durable=True)
+    run_stock_positions(spark, f"{staged_root}/rows", root)
+    return current_alerts(spark, root)
+
+
+def landed_star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star schema from the landed files instead of the extracts; returns rows and complete rows by table."""
+    sales, stock = (spark.read.parquet(f"{ingest_feed(spark, data_dir, kind)}/rows") for kind in ("sales", "stock"))
+    return load_landed_star(sales, stock, workspace(spark, data_dir, "landed_star"))
+
+
 def landing_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales rows parsed from delivered sales files (restartable stream ingest)."""
     root = ingest_feed(spark, data_dir, "sales")

@@ -173,6 +173,56 @@ def test_parser_matches_brute_force_on_made_up_lines(spark, kind):
         assert bad[("landing/sales/2026/05/31/a.csv", 7)] == "bad_number"
 
 
+def test_lines_with_very_many_quotes_and_fields(spark):
+    """Made-up lines: one field of 50,000 quotes, 50,000 quoted fields, and a quote that is never closed."""
+    name, at = "landing/sales/2026/05/31/q.csv", dt.datetime(2026, 6, 1)
+    header = "Date,Store,Product,Supplier,Qty Sold,Sales Amount"
+    lines = [(name, 1, at, header), (name, 2, at, "2026-05-31,S1,P1,\"" + '""' * 25_000 + "\",1,2.00"),
+             (name, 3, at, '"a",' * 50_000), (name, 4, at, '2026-05-31,S1,P1,"Acme,1,2.00'), (name, 5, at, ',' * 5)]
+    good, bad = _check(spark, lines, "sales")
+    assert good[(name, 2)]["supplier"] == '"' * 25_000
+    assert bad == {(name, 3): "field_count", (name, 4): "field_count", (name, 5): "bad_date"}
+
+
+def _newest(lines):
+    """Positions that are out of stock, by plain comparison of all good lines."""
+    newest = {}
+    for row in brute_force(lines, "stock")[0].values():
+        if row["store"] and row["product_no"]:
+            key, own = (row["store"], row["product_no"]), (row["start_date"], row["end_date"], row["qty_on_hand"])
+            newest[key] = max(newest.get(key, own), own)
+    return {(*key, *own) for key, own in newest.items() if own[2] <= 0}
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, odd_dir):
+    lines = [x for x in _feed(odd_dir) if x[0].startswith(landing.STOCK_PREFIX)]
+    files = sorted({x[0] for x in lines})
+    for order in (files, files[::-1]):
+        work = tempfile.mkdtemp(prefix="alerts-test-")
+        for part in range(3):  # each part is a run of its own, so the stream stops and resumes
+            own = set(order[part::3] if order is files else order[part * len(order) // 3:(part + 1) * len(order) // 3])
+            spark.createDataFrame([x for x in lines if x[0] in own], FEED_LINES_SCHEMA).coalesce(1).write.parquet(f"{work}/src/part{part}")
+            landing_stream.run_ingest(spark, f"{work}/src/*", f"{work}/stock", "stock")
+            landing_stream.run_stock_positions(spark, f"{work}/stock/rows", f"{work}/alerts")
+        assert {tuple(r) for r in landing_stream.current_alerts(spark, f"{work}/alerts").collect()} == _newest(lines) != set()
+
+
+def test_star_schema_from_landed_rows(spark, odd_dir):
+    found = {r.table_name: r for r in landing_stream.landed_star_schema_load(spark, odd_dir).collect()}
+    lines = _feed(odd_dir)
+    sales, stock = (list(brute_force(lines, kind)[0].values()) for kind in ("sales", "stock"))
+    keyed = [r for r in sales + stock if r["store"] and r["product_no"]]
+    assert found["fact_sales"].row_count + found["fact_inventory"].row_count == len(keyed)
+    for table, column in (("dim_store", "store"), ("dim_product", "product_no"), ("dim_supplier", "supplier")):
+        assert found[table].row_count == len({r[column] for r in sales + stock if r[column]})
+    dates = {r["transaction_date"] for r in sales} | {r[c] for r in stock for c in ("start_date", "end_date")} - {dt.date(9999, 12, 31)}
+    assert found["dim_date"].row_count == found["dim_date"].complete_rows == (max(dates) - min(dates)).days + 1
+    whole = [r for r in sales if all(r[c] is not None for c in ("store", "product_no", "supplier", "sales_type", "is_return", "reason_of_return",
+                                                                "sales_channel", "cogs", "number_of_transactions"))]
+    assert found["fact_sales"].complete_rows == len(whole)
+    assert found["dim_product"].complete_rows > 0  # the attributes are staged, too
+
+
 @pytest.mark.parametrize("kind", ["sales", "stock"])
 def test_parser_matches_brute_force_on_odd_feed(spark, odd_dir, kind):
     _check(spark, _feed(odd_dir), kind)
