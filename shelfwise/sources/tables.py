@@ -8,6 +8,8 @@ silently turn decimals into doubles.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,32 +151,45 @@ def _header_key(name: str) -> str:
     return " ".join(name.strip().lower().replace("_", " ").split())
 
 
-def read_raw_csv(spark: SparkSession, path: str, header_map: dict,
-                 schema: T.StructType) -> DataFrame:
-    """Read a raw CSV extract with a header row into the staging schema.
+# How the extracts are written: quotes are doubled, backslashes mean themselves, blanks count.
+CSV_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
+
+
+def csv_layouts(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """``(header names, files)`` for each header found in the CSV files at ``path``; columns may differ from file to file."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    first = (lines.where("at = 0").withColumn("place", F.monotonically_increasing_id())
+             .groupBy("file").agg(F.min_by("value", "place").alias("header")))
+    layouts = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [([_header_key(name) for name in next(csv.reader([r.header.lstrip("\ufeff")]), [])], r.files) for r in layouts]
+
 
-    Headers are matched case- and blank-insensitively through ``header_map``;
-    every value is read as text and converted with ``try_cast`` (dates in
-    ISO or dd/mm/yyyy form, Y/N flags), so one bad cell becomes NULL instead
-    of failing the job.  No schema inference pass over the files.
+def read_raw_csv(spark: SparkSession, path: str, header_map: dict, schema: T.StructType) -> DataFrame:
+    """Read CSV extracts with a header row into the staging schema.
+
+    Columns are found by name, whatever their order, letter case and blanks around them, in
+    each file by its own header.  A missing column is an error that names it.  Text stays as it
+    is, line breaks included; only empty text becomes NULL.  Cells of other types become NULL
+    when they can't be converted.  Since line breaks may be part of a text, one task reads one file.
     """
-    text = spark.read.option("header", True).option("inferSchema", False) \
-        .option("mode", "PERMISSIVE").csv(path)
-    renamed = {}
-    for column in text.columns:
-        target = header_map.get(_header_key(column))
-        if target and target not in renamed.values():
-            renamed[column] = target
-    cols = []
-    for field in schema.fields:
-        source = next((c for c, t in renamed.items() if t == field.name), None)
-        raw = F.trim(F.col(f"`{source}`")) if source else F.lit(None).cast("string")
-        cols.append(_typed(raw, field.dataType).alias(field.name))
-    return text.select(cols)
+    out = None
+    for names, files in csv_layouts(spark, path):
+        targets = [header_map.get(name) for name in names]
+        missing = [f.name for f in schema.fields if f.name not in targets]
+        if missing:
+            raise ValueError(f"{files[0]} and {len(files) - 1} more files lack these columns: {', '.join(missing)}")
+        cells = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(len(names))])
+        text = spark.read.schema(cells).options(header=True, multiLine=True, **CSV_FORMAT).csv(files)
+        rows = text.select(*(_typed(F.col(f"c{targets.index(f.name)}"), f.dataType).alias(f.name) for f in schema.fields))
+        out = rows if out is None else out.union(rows)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 def _typed(raw, data_type):
-    """Tolerant conversion of a text cell to ``data_type`` (NULL when unparseable)."""
+    """Tolerant conversion of a text cell to ``data_type`` (NULL when unparseable); text is kept as it is."""
+    if isinstance(data_type, T.StringType):
+        return F.when(raw != "", raw)
+    raw = F.trim(raw)
     if isinstance(data_type, T.DateType):
         return F.coalesce(F.try_to_date(raw, "yyyy-MM-dd"), F.try_to_date(raw, "dd/MM/yyyy"))
     if isinstance(data_type, T.BooleanType):
@@ -183,7 +198,7 @@ def _typed(raw, data_type):
             .when(up.isin("FALSE", "N", "NO", "0"), F.lit(False))
     if isinstance(data_type, (T.DecimalType, T.IntegerType, T.LongType, T.DoubleType)):
         return raw.try_cast(data_type)
-    return F.when(raw != "", raw)
+    raise TypeError(f"no conversion from text to {data_type}")
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -194,3 +209,9 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw stock-interval CSV extract → staging inventory rows."""
     return read_raw_csv(spark, path, INVENTORY_HEADER_MAP, INVENTORY_RAW_SCHEMA)
+
+
+def stage_csv(rows: DataFrame, staging: str) -> DataFrame:
+    """Write loaded rows to the staging table at ``staging``, replacing its contents, and read it back."""
+    rows.write.mode("overwrite").parquet(staging)
+    return rows.sparkSession.read.schema(rows.schema).parquet(staging)
