@@ -155,13 +155,18 @@ def label_posteriors(vote: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
 
 def linear_weights(vote: np.ndarray, target: np.ndarray, steps: int = 25, l2: float = 1.0) -> np.ndarray:
     """Logistic regression on soft labels by Newton's method; the last weight is the constant."""
-    x = np.hstack([vote, np.ones((len(vote), 1), vote.dtype)]).astype(np.float64)
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], l2)
+    size = vote.shape[1] + 1
+    weights, ridge = np.zeros(size), np.full(size, l2)
     ridge[-1] = 1e-3
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (chance - target) + ridge * weights
-        step = np.linalg.solve((x * (chance * (1 - chance) + 1e-6)[:, None]).T @ x + np.diag(ridge), slope)
+        slope, curve = ridge * weights, np.diag(ridge)
+        for first in range(0, len(vote), 1000):  # in parts, since only the sums are needed
+            x = np.ones((len(vote[first:first + 1000]), size))
+            x[:, :-1] = vote[first:first + 1000]
+            chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (chance - target[first:first + 1000])
+            curve += (x * (chance * (1 - chance) + 1e-6)[:, None]).T @ x
+        step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-4:
             break
