@@ -9,7 +9,9 @@ positions meet in one boundary, what lies before is final: its ids are committed
 backpointers dropped, so memory does not grow with the text.
 
 In vocabularies where no piece continues after a word into the next space, paths meet at every
-such place.  Words are then encoded by themselves, and a bounded memory keeps their ids.
+such place.  Words are then encoded by themselves, and a bounded memory keeps their ids.  The same
+holds between two characters that stand side by side in no piece, so a new word is cut there
+into parts, which repeat far more often than words do and have a memory of their own.
 
 Characters without a piece become byte pieces.  NULL and empty texts have no ids.  Decoding
 restores the text exactly, except for U+2581, which these models use for the space.
@@ -46,8 +48,10 @@ class PieceCodec:
         self.of_byte = {i: bytes([b]) for b, i in self.bytes.items()}
         self.longest = max(map(len, self.ids))
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self.joined = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.known_parts: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair again and again."""
@@ -71,7 +75,7 @@ class PieceCodec:
         last: dict[int, str] = {}  # last piece of the text up to a position
         start, ids, longest = 0, self.ids, self.longest
         for end in range(1, len(text) + 1):
-            for begin in range(end - 1, max(start, end - longest) - 1, -1):
+            for begin in range(max(start, end - longest), end):  # only one piece fits, mostly the longest
                 piece = text[begin:end]
                 if (piece in ids or end - begin == 1) and (begin == 0 or self._fit(last[begin], piece)):
                     last[end] = piece
@@ -97,22 +101,34 @@ class PieceCodec:
             end -= len(last[end])
         return pieces[::-1]
 
-    def _word_ids(self, word: str) -> list[int]:
+    def _part_ids(self, part: str) -> list[int]:
         found = []
-        for piece in self.split(word):
+        for piece in self.split(part):
             one = self.ids.get(piece)
             found += [one] if one is not None else [self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
+        if len(part) <= KNOWN_LENGTH:
+            self.known_parts[part] = tuple(found)
+        return found
+
+    def _word_ids(self, word: str) -> list[int]:
+        joined, known, found, start = self.joined, self.known_parts.get, [], 0
+        for end, pair in enumerate(zip(word, word[1:]), 1):
+            if pair not in joined:
+                part = word[start:end]
+                found += known(part) or self._part_ids(part)
+                start = end
+        part = word[start:]
+        found += known(part) or self._part_ids(part)
         if len(word) <= KNOWN_LENGTH:
-            self.known[word] = found
+            self.known[word] = tuple(found)
         return found
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        if len(self.neighbours) > KNOWN_WORDS:
-            self.neighbours.clear()
+        for memory in (self.known, self.known_parts, self.neighbours):
+            if len(memory) > KNOWN_WORDS:
+                memory.clear()
         text = SPACE + text.replace(" ", SPACE)
         words = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text) if self.words_apart else [text]
         known, ids = self.known.get, []
