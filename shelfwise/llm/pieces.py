@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from shelfwise.llm.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-KNOWN_WORDS, KNOWN_LENGTH = 1 << 19, 64
+KNOWN_WORDS, KNOWN_LENGTH = 1 << 18, 64
 
 
 class PieceCodec:
@@ -145,6 +146,12 @@ class PieceCodec:
         return text[1:].replace(SPACE, " ")
 
 
+@lru_cache(maxsize=1)
+def worker_codec(model_file: str) -> PieceCodec:
+    """Codec that a Python worker keeps from task to task, with the words it knows."""
+    return PieceCodec(model_file)
+
+
 def encoded(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id, ids, restored``: restored tells whether the decoded ids are the text again.
 
@@ -152,7 +159,7 @@ def encoded(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     folder that TOKENIZER_DIR names on the executor.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+        codec = worker_codec(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
         for batch in batches:
             ids = [codec.encode(text) for text in batch["text"]]
             restored = [codec.decode(i) == (text or "") for i, text in zip(ids, batch["text"])]
