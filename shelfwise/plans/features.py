@@ -132,7 +132,7 @@ class FeatureSet:
     @property
     def dense(self) -> DataFrame:
         if self._dense is None:
-            self._dense = dense_daily_demand_from(self.views.demand_daily_net, self.views.star.dim_store)
+            self._dense = dense_daily_demand_from(self.views.demand_daily_net, self.views.star.store_attributes)
         return self._dense
 
     @property
@@ -174,7 +174,7 @@ def load_observed_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace(spark, data_dir, "features", "observed_model_rows")
     if not parquet_exists(spark, path):
         v = views_for(spark, data_dir)
-        observed_model_rows_from(v.demand_daily_net, v.star.dim_store).write.mode("overwrite").parquet(path)
+        observed_model_rows_from(v.demand_daily_net, v.star.store_attributes).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -387,7 +387,7 @@ def next_week_features(v: Views, as_of) -> DataFrame:
     last_day = daily.select(*keys).distinct().select(
         *keys, F.lit(as_of).cast("date").alias("sales_date"), *(F.lit(0).cast(daily.schema[m].dataType).alias(m) for m in DENSE_MEASURES))
     longer = daily.select(*last_day.columns).unionByName(last_day)
-    return feature_table_from(dense_daily_demand_from(longer, v.star.dim_store)).where(
+    return feature_table_from(dense_daily_demand_from(longer, v.star.store_attributes)).where(
         (F.col("sales_date") == F.lit(as_of).cast("date")) & F.col("lag_30").isNotNull())
 
 

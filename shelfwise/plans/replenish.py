@@ -81,7 +81,7 @@ def purchase_order_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase orders for the reorder plan; each supplier's order has its own folder."""
     star = views_for(spark, data_dir).star
     path = workspace(spark, data_dir, "plan", "purchase_orders")
-    orders = purchase_orders_from(load_baseline_plan(spark, data_dir), star.fact_inventory, star.dim_product)
+    orders = purchase_orders_from(load_baseline_plan(spark, data_dir), star.fact_inventory, star.product_attributes)
     (orders.withColumn("order_to", F.coalesce("supplier_id", F.lit("no supplier"))).repartition("order_to")
      .write.mode("overwrite").partitionBy("order_to").parquet(path))
     return spark.read.parquet(path).drop("order_to")

@@ -53,7 +53,7 @@ def supplier_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
     last_date = read_sales_raw(spark, data_dir).agg(F.max("transaction_date")).first()[0]
     # Without a sale, the comparison with NULL leaves no interval.
     last = F.lit(last_date).cast("date") if last_date is None else last_date
-    return supplier_service_from(stock_periods(star.fact_inventory, last), star.dim_product)
+    return supplier_service_from(stock_periods(star.fact_inventory, last), star.product_attributes)
 
 
 # Day by day, as an independent statement of the result.

@@ -97,38 +97,51 @@ def date_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataF
         (F.weekday(d) >= 5).alias("is_weekend"))
 
 
+def supplier_names_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataFrame:
+    """``supplier_id``: distinct trimmed, non-blank supplier names from both tables."""
+    return (sales_raw.select(clean_id("supplier").alias("supplier_id"))
+            .unionByName(inventory_raw.select(clean_id("supplier").alias("supplier_id")))
+            .where(F.col("supplier_id").isNotNull()).distinct())
+
+
 def supplier_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataFrame:
-    """Distinct trimmed, non-blank supplier names from both tables."""
-    ids = (sales_raw.select(clean_id("supplier").alias("supplier_id"))
-           .unionByName(inventory_raw.select(clean_id("supplier").alias("supplier_id")))
-           .where(F.col("supplier_id").isNotNull()).distinct())
-    keyed = dense_keys(ids, ["supplier_id"], "supplier_key")
+    """Supplier names with their surrogate keys."""
+    keyed = dense_keys(supplier_names_from(sales_raw, inventory_raw), ["supplier_id"], "supplier_key")
     return keyed.select("supplier_key", "supplier_id", F.col("supplier_id").alias("supplier_name"))
 
 
-def store_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataFrame:
-    """One row per trimmed store id: largest store type seen, first and last dates."""
+def store_attributes_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataFrame:
+    """One row per trimmed store id: largest store type seen, first and last dates.
+
+    Raw rows are first combined by (store, type).  That leaves only dates to aggregate, which
+    Spark does by hashing; a ``max`` over text would sort all raw rows.
+    """
     seen = (sales_raw.select(clean_id("store").alias("store_id"), F.lit(None).cast("string").alias("store_type"),
                              F.col("transaction_date").alias("seen"))
             .unionByName(inventory_raw.select(clean_id("store").alias("store_id"),
                                               clean_id("store_type").alias("store_type"),
                                               F.col("start_date").alias("seen")))
             .where(F.col("store_id").isNotNull()))
-    stores = seen.groupBy("store_id").agg(
-        F.max("store_type").alias("store_type"), F.min("seen").alias("first_seen_date"),
-        F.max("seen").alias("last_seen_date"))
-    keyed = dense_keys(stores, ["store_id"], "store_key")
+    combined = seen.groupBy("store_id", "store_type").agg(F.min("seen").alias("first"), F.max("seen").alias("last"))
+    return combined.groupBy("store_id").agg(
+        F.max("store_type").alias("store_type"), F.min("first").alias("first_seen_date"),
+        F.max("last").alias("last_seen_date"))
+
+
+def store_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataFrame:
+    """Store attributes with their surrogate keys."""
+    keyed = dense_keys(store_attributes_from(sales_raw, inventory_raw), ["store_id"], "store_key")
     return keyed.select("store_key", "store_id", "store_type", "first_seen_date", "last_seen_date")
 
 
-def product_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame,
-                           dim_supplier: DataFrame) -> DataFrame:
+def product_attributes_from(sales_raw: DataFrame, inventory_raw: DataFrame) -> DataFrame:
     """One row per trimmed product number with consolidated attributes.
 
     Each attribute is the largest trimmed non-blank value over both tables;
     the main supplier is the supplier on most of the product's rows (ties to
-    the smallest name).  Both are partial aggregates, so a product with a
-    huge number of rows is combined map-side before the shuffle.
+    the smallest name).  Raw rows are read once and combined by product,
+    attributes and supplier, by hashing and before the shuffle, so a product
+    with a huge number of rows arrives as a few; the rest works on those.
     """
     def side(df, seen_col):
         return df.select(clean_id("product_no").alias("product_no"),
@@ -137,16 +150,22 @@ def product_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame,
 
     rows = side(sales_raw, "transaction_date").unionByName(side(inventory_raw, "start_date")) \
         .where(F.col("product_no").isNotNull())
-    attrs = rows.groupBy("product_no").agg(
-        *[F.max(a).alias(a) for a in PRODUCT_ATTRIBUTES],
-        F.min("seen").alias("first_seen_date"), F.max("seen").alias("last_seen_date"))
-    votes = rows.where(F.col("supplier_id").isNotNull()).groupBy("product_no", "supplier_id").count()
-    # min over (-count, name) = most rows first, then the smallest name.
-    main = votes.groupBy("product_no").agg(
-        F.min(F.struct((-F.col("count")).alias("neg"), F.col("supplier_id").alias("s"))).alias("m")) \
-        .select("product_no", F.col("m.s").alias("main_supplier"))
-    products = attrs.join(main, "product_no", "left")
-    keyed = dense_keys(products, ["product_no"], "product_key")
+    largest = [F.max(a).alias(a) for a in PRODUCT_ATTRIBUTES]
+    combined = rows.groupBy("product_no", *PRODUCT_ATTRIBUTES, "supplier_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seen").alias("first"), F.max("seen").alias("last"))
+    by_supplier = combined.groupBy("product_no", "supplier_id").agg(
+        *largest, F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    # min over (-n, name) = most rows first, then the smallest name.
+    vote = F.when(F.col("supplier_id").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("supplier_id").alias("s")))
+    return by_supplier.groupBy("product_no").agg(
+        *largest, F.min(vote)["s"].alias("main_supplier"),
+        F.min("first").alias("first_seen_date"), F.max("last").alias("last_seen_date"))
+
+
+def product_dimension_from(sales_raw: DataFrame, inventory_raw: DataFrame,
+                           dim_supplier: DataFrame) -> DataFrame:
+    """Product attributes with their surrogate keys and those of their main suppliers."""
+    keyed = dense_keys(product_attributes_from(sales_raw, inventory_raw), ["product_no"], "product_key")
     return (keyed.join(dim_supplier.select("supplier_key", F.col("supplier_id").alias("main_supplier")),
                        "main_supplier", "left")
             .select("product_key", "product_no", *PRODUCT_ATTRIBUTES, "main_supplier", "supplier_key",
@@ -189,6 +208,21 @@ class StarSchema:
         return self._tables["dim_product"] if "dim_product" in self._tables else product_dimension_from(
             self.sales_raw, self.inventory_raw, self.dim_supplier)
 
+    # Attributes by natural id, for jobs that have no use for the surrogate keys: numbering a
+    # dimension stores it and runs several jobs.  Loaded dimensions are taken as they are.
+
+    @cached_property
+    def supplier_names(self) -> DataFrame:
+        return self._tables["dim_supplier"] if "dim_supplier" in self._tables else supplier_names_from(self.sales_raw, self.inventory_raw)
+
+    @cached_property
+    def store_attributes(self) -> DataFrame:
+        return self._tables["dim_store"] if "dim_store" in self._tables else store_attributes_from(self.sales_raw, self.inventory_raw)
+
+    @cached_property
+    def product_attributes(self) -> DataFrame:
+        return self._tables["dim_product"] if "dim_product" in self._tables else product_attributes_from(self.sales_raw, self.inventory_raw)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return self._tables["fact_sales"] if "fact_sales" in self._tables else sales_fact_from(self.sales_raw)

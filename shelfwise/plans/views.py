@@ -182,7 +182,8 @@ def inventory_position_from(fact_inventory: DataFrame, dim_store: DataFrame,
     Latest = newest start date, then latest end (open end counts as latest),
     then largest quantity, then largest cost value; the remaining fields only
     break exact ties so the choice is deterministic.  Computed as a ``max``
-    over a struct: a partial aggregate, no sort of the whole fact.
+    over a struct, partly before the shuffle: every task sorts its own rows
+    by pair and sends one row for each.
     """
     open_last = F.coalesce(F.col("end_date"), F.lit("9999-12-31").cast("date"))
     latest = fact_inventory.groupBy("store_id", "product_no").agg(F.max(F.struct(
@@ -350,27 +351,27 @@ class Views:
     @property
     def product_performance(self) -> DataFrame:
         return self._get("product_performance",
-                         lambda: product_performance_from(self.pair_day, self.star.dim_product))
+                         lambda: product_performance_from(self.pair_day, self.star.product_attributes))
 
     @property
     def store_performance(self) -> DataFrame:
         return self._get("store_performance",
-                         lambda: store_performance_from(self.pair_day, self.star.dim_store))
+                         lambda: store_performance_from(self.pair_day, self.star.store_attributes))
 
     @property
     def supplier_performance(self) -> DataFrame:
         return self._get("supplier_performance", lambda: supplier_performance_from(
-            self.star.fact_sales, self.star.dim_supplier, self.star.dim_product))
+            self.star.fact_sales, self.star.supplier_names, self.star.product_attributes))
 
     @property
     def supplier_performance_fanout(self) -> DataFrame:
         return self._get("supplier_performance_fanout", lambda: supplier_performance_fanout_from(
-            self.star.fact_sales, self.star.dim_supplier, self.star.dim_product))
+            self.star.fact_sales, self.star.supplier_names, self.star.product_attributes))
 
     @property
     def inventory_position(self) -> DataFrame:
         return self._get("inventory_position", lambda: inventory_position_from(
-            self.star.fact_inventory, self.star.dim_store, self.star.dim_product))
+            self.star.fact_inventory, self.star.store_attributes, self.star.product_attributes))
 
     @property
     def inventory_risk(self) -> DataFrame:
@@ -384,7 +385,7 @@ class Views:
     @property
     def abc_classification(self) -> DataFrame:
         return self._get("abc_classification",
-                         lambda: abc_classification_from(self.pair_day, self.star.dim_product))
+                         lambda: abc_classification_from(self.pair_day, self.star.product_attributes))
 
     @property
     def demand_daily_view(self) -> DataFrame:

@@ -34,3 +34,19 @@ def test_main_supplier_ties_go_to_smallest_name(spark):
 def test_surrogate_keys_are_dense_and_follow_natural_order(spark, odd_dir):
     dim = star.product_dimension(spark, odd_dir).orderBy("product_no").collect()
     assert [r.product_key for r in dim] == list(range(1, len(dim) + 1))
+
+
+def test_attributes_without_keys_equal_the_numbered_dimensions(spark, odd_dir):
+    schema = star.StarSchema.from_dir(spark, odd_dir)
+    for plain, numbered in [(schema.supplier_names, schema.dim_supplier), (schema.store_attributes, schema.dim_store),
+                            (schema.product_attributes, schema.dim_product)]:
+        same = numbered.select(plain.columns)
+        assert plain.count() > 0 and plain.exceptAll(same).isEmpty() and same.exceptAll(plain).isEmpty()
+
+
+def test_attributes_combine_raw_rows_by_hashing(spark, tiny_dir):
+    """A sort of all raw rows would come before the first aggregate, so none may stand below it."""
+    schema = star.StarSchema.from_dir(spark, tiny_dir)
+    for plain in (schema.store_attributes, schema.product_attributes):
+        plan = plain._jdf.queryExecution().sparkPlan().toString().splitlines()
+        assert "HashAggregate" in [line for line in plan if "Aggregate" in line][-1]
