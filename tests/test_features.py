@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.series import expanding_prior_mean
+from shelfwise.operators.series import densify, expanding_prior_mean
 from shelfwise.plans import features
 from tests.conftest import assert_matches_sql
 
@@ -80,3 +80,18 @@ def test_expanding_mean_over_interleaved_stores_matches_pandas(spark):
         lambda s: s.expanding().mean().shift(1)).fillna(0.0)
     m = got.merge(pdf, on=["store_id", "product_no", "sales_date"])
     assert (m["avg_x"] - m["avg_y"]).abs().max() < 1e-12
+
+
+def test_days_without_sales_are_never_shuffled(spark, tiny_dir):
+    table = features.features_for(spark, tiny_dir).features
+    above_days = table._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "Window" in above_days and "Exchange hashpartitioning" not in above_days
+
+
+def test_repeated_and_missing_days_of_a_series(spark):
+    import datetime as dt
+    day = dt.date(2025, 1, 1)
+    rows = [("S", None, day, 2.0), ("S", None, day, 3.0), ("S", None, day + dt.timedelta(days=3), 4.0), ("S", "P", day, None)]
+    got = densify(_series(spark, rows), ["store_id", "product_no"], "sales_date", ["gross_units"]).collect()
+    assert sorted((r.product_no or "", r.sales_date.day, r.gross_units) for r in got) == [
+        ("", 1, 5.0), ("", 2, 0.0), ("", 3, 0.0), ("", 4, 4.0), ("P", 1, 0.0)]
