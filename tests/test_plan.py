@@ -106,3 +106,20 @@ def test_action_queue_orders_text_without_level_last(spark):
                 F.lit(1).cast("decimal(18,2)").alias("inventory_value_at_risk"))
     got = [r.product_no for r in panels.action_queue_from(scored).collect()]
     assert got == ["d", "b", "a", "c"]
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_plan_reads_the_last_days_of_each_series_only(spark, tiny_dir, odd_dir, which):
+    from shelfwise.plans.features import features_for, latest_series_features, model_rows_path
+    from shelfwise.session import RUN_ID_CONF, parquet_exists
+    d = tiny_dir if which == "tiny" else odd_dir
+    columns = ["store_id", "product_no", "sales_date", "rolling_mean_7", "rolling_std_30", "rolling_mean_30", "demand_cv_30"]
+    fs = features_for(spark, d)
+    wanted = optimize.latest_model_row(fs.model_rows).select(*columns).collect()
+    assert wanted and sorted(latest_series_features(fs.views).select(*columns).collect()) == sorted(wanted)
+    spark.conf.set(RUN_ID_CONF, f"plan-alone-{which}")
+    try:
+        optimize.load_baseline_plan(spark, d).count()
+        assert not parquet_exists(spark, model_rows_path(spark, d))
+    finally:
+        spark.conf.unset(RUN_ID_CONF)
