@@ -1,7 +1,10 @@
+from datetime import date
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import series
 from shelfwise.operators.series import densify, expanding_prior_mean
 from shelfwise.plans import features
 from tests.conftest import assert_matches_sql
@@ -95,3 +98,15 @@ def test_repeated_and_missing_days_of_a_series(spark):
     got = densify(_series(spark, rows), ["store_id", "product_no"], "sales_date", ["gross_units"]).collect()
     assert sorted((r.product_no or "", r.sales_date.day, r.gross_units) for r in got) == [
         ("", 1, 5.0), ("", 2, 0.0), ("", 3, 0.0), ("", 4, 4.0), ("P", 1, 0.0)]
+
+
+def test_more_tasks_share_the_series_when_there_are_more_days(spark, monkeypatch):
+    rows = [("s", f"p{k}", date(2024, 1, day), 1.0) for k in range(20) for day in (1, 30)]
+    daily, keys = _series(spark, rows), ["store_id", "product_no"]
+    few = series.tasks_for_series(daily, keys, "sales_date")
+    monkeypatch.setattr(series, "TASK_DAYS", 10)
+    many = series.tasks_for_series(daily, keys, "sales_date")
+    assert (few, many, series.tasks_for_series(daily, keys, "sales_date", longest=15)) == (None, 60, 30)
+    dense = densify(daily, keys, "sales_date", ["gross_units"], many)
+    assert dense.rdd.getNumPartitions() == 60
+    assert sorted(dense.collect()) == sorted(densify(daily, keys, "sales_date", ["gross_units"]).collect())
